@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -68,18 +69,18 @@ def indicator_columns() -> dict[str, F.Column]:
     }
 
 
-def one_hot_encode(rows: DataFrame) -> DataFrame:
-    return rows.select(KEY, *NUMERIC_FEATURES, *[v.alias(k) for k, v in indicator_columns().items()], LABEL)
+def one_hot_encode(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return rows.select(KEY, *NUMERIC_FEATURES, *[v.alias(k) for k, v in indicator_columns().items()], LABEL, *keep)
 
 
-def truncate_to_int(encoded: DataFrame) -> DataFrame:
+def truncate_to_int(encoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every encoded feature as a 64-bit integer; money is truncated toward zero."""
-    return encoded.select(KEY, *[F.col(c).cast("long").alias(c) for c in ENCODED_FEATURES], LABEL)
+    return encoded.select(KEY, *[F.col(c).cast("long").alias(c) for c in ENCODED_FEATURES], LABEL, *keep)
 
 
-def encode(rows: DataFrame) -> DataFrame:
-    """Model rows as key, the eleven integer features and the label."""
-    return truncate_to_int(one_hot_encode(rows))
+def encode(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Model rows as key, the eleven integer features, the label and ``keep`` columns."""
+    return truncate_to_int(one_hot_encode(rows, keep), keep)
 
 
 def split_hash(seed: int = SPLIT_SEED) -> F.Column:
