@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnkit.functions.exact import utc_month
 from churnkit.operators import evaluation as ev
 from churnkit.operators import scores
-from churnkit.sources.tables import read_table
+from churnkit.sources.tables import new_output_dir, read_table
 
 SCORER = ["scorer"]
 #: The scorer the outreach list uses, and the one charted against cutoffs.
@@ -175,3 +175,12 @@ def monthly_scorer_report(spark: SparkSession, root: str) -> DataFrame:
             "recall": F.when(F.col("churners") != 0, F.col("true_flags") / F.col("churners")).otherwise(0.0),
         }
     )
+
+
+def latest_scores_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the score deliveries to a fresh current-score table and return it."""
+    from churnkit.plans.score_table import create_score_table, upsert_deliveries
+
+    table_dir = new_output_dir(spark, "latest_scores_upsert")
+    create_score_table(spark, table_dir)
+    return upsert_deliveries(spark, table_dir, deliveries(spark, root))
