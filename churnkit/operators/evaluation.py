@@ -216,8 +216,8 @@ def precision_at_recall(curve: DataFrame, groups: Sequence[str], levels: int = 1
     expanded = curve.select(
         *groups,
         F.struct(F.col("precision"), F.col("threshold")).alias("_pt"),
-        F.explode(F.sequence(F.lit(1), F.greatest(reached.cast("int"), F.lit(0)))).alias("_k"),
-    ).where(F.col("_k") >= 1)
+        F.explode(F.when(reached >= 1, F.sequence(F.lit(1), reached.cast("int")))).alias("_k"),
+    )
     best = expanded.groupBy(*groups, "_k").agg(F.max("_pt").alias("_b"))
     grid = curve.select(*groups).distinct().select(*groups, F.explode(F.sequence(F.lit(1), F.lit(levels))).alias("_k"))
     return grid.join(best, on=[*groups, "_k"], how="left").select(
