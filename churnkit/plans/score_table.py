@@ -5,48 +5,31 @@ current snapshot and the received_at up to which deliveries were applied.  Each
 run applies the deliveries received after that point in received_at batches;
 a batch is merged by keeping, per (scorer, CustomerId), the delivery with the
 greatest (scored_at, score_id), which does not depend on batch sizes, arrival
-order or replays.  The manifest is replaced only after a snapshot is written,
+order or replays.  A manifest version is committed only after its snapshot is written,
 so a stop at any point leaves the last complete batch in place and a rerun
 continues from it.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators.scores import SCORE_COLUMNS, invalid_deliveries, latest_scores
+from churnkit.sources.snapshots import read_manifest, snapshot_name, write_manifest
 
 SCORE_SCHEMA = "scorer string, CustomerId bigint, score_id bigint, score double, label int, scored_at timestamp, received_at timestamp"
 
 
-def _manifest_path(table_dir: str) -> str:
-    return os.path.join(table_dir, "_manifest.json")
-
-
-def read_manifest(table_dir: str) -> dict:
-    with open(_manifest_path(table_dir)) as fh:
-        return json.load(fh)
-
-
-def _write_manifest(table_dir: str, manifest: dict) -> None:
-    tmp = _manifest_path(table_dir) + ".tmp"
-    with open(tmp, "w") as fh:
-        json.dump(manifest, fh)
-    os.replace(tmp, _manifest_path(table_dir))
-
-
 def create_score_table(spark: SparkSession, table_dir: str) -> None:
-    os.makedirs(table_dir, exist_ok=True)
-    spark.createDataFrame([], SCORE_SCHEMA).write.mode("overwrite").parquet(os.path.join(table_dir, "snapshot-000000"))
-    _write_manifest(table_dir, {"version": 0, "snapshot": "snapshot-000000", "applied_through_us": None})
+    spark.createDataFrame([], SCORE_SCHEMA).write.mode("overwrite").parquet(os.path.join(table_dir, snapshot_name(0)))
+    write_manifest(spark, table_dir, {"version": 0, "snapshot": snapshot_name(0), "applied_through_us": None})
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(table_dir, read_manifest(table_dir)["snapshot"]))
+    return spark.read.parquet(os.path.join(table_dir, read_manifest(spark, table_dir)["snapshot"]))
 
 
 def upsert_deliveries(spark: SparkSession, table_dir: str, deliveries: DataFrame, batch_days: int | None = None) -> DataFrame:
@@ -55,7 +38,7 @@ def upsert_deliveries(spark: SparkSession, table_dir: str, deliveries: DataFrame
     With ``batch_days`` set, deliveries are applied in consecutive received_at
     windows of that many days; otherwise all new deliveries form one batch.
     """
-    manifest = read_manifest(table_dir)
+    manifest = read_manifest(spark, table_dir)
     rx = F.unix_micros(F.col("received_at"))
     done = manifest["applied_through_us"]
     pending = deliveries if done is None else deliveries.where(rx > F.lit(done))
@@ -75,11 +58,11 @@ def upsert_deliveries(spark: SparkSession, table_dir: str, deliveries: DataFrame
 
 def _apply_batch(spark: SparkSession, table_dir: str, manifest: dict, batch: DataFrame, through_us: int) -> dict:
     version = manifest["version"] + 1
-    snapshot = f"snapshot-{version:06d}"
+    snapshot = snapshot_name(version)
     current = spark.read.parquet(os.path.join(table_dir, manifest["snapshot"]))
     invalid_deliveries(batch).write.mode("overwrite").parquet(os.path.join(table_dir, "_invalid", f"through={through_us}"))
     merged = latest_scores(current.select(*SCORE_COLUMNS).unionByName(batch.select(*SCORE_COLUMNS)))
     merged.write.mode("overwrite").parquet(os.path.join(table_dir, snapshot))
     manifest = {"version": version, "snapshot": snapshot, "applied_through_us": through_us}
-    _write_manifest(table_dir, manifest)
+    write_manifest(spark, table_dir, manifest)
     return manifest

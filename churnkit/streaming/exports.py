@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnkit.sources import csv_export
+from churnkit.sources.snapshots import read_parquet_or_none
 from churnkit.streaming.sinks import read_batches, write_batch
 
 ROWS = "rows"
@@ -28,9 +29,10 @@ def start_export_ingest(lines: DataFrame, out_dir: str, checkpoint: str, trigger
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch
-        if os.path.exists(os.path.join(out_dir, FILES)):
-            taken = read_batches(spark, out_dir, FILES).where(F.col("batch") != batch_id).select("file_name")
-            fresh = batch.join(taken, on="file_name", how="left_anti")
+        taken = read_parquet_or_none(spark, os.path.join(out_dir, FILES))
+        if taken is not None:
+            earlier = taken.where(F.col("batch") != batch_id).select("file_name")
+            fresh = batch.join(earlier, on="file_name", how="left_anti")
         parsed = csv_export.parse_lines(fresh).persist()
         try:
             write_batch(csv_export.accepted_rows(parsed), out_dir, ROWS, batch_id)

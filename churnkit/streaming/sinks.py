@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.sources.snapshots import read_parquet_or_none
+
 
 def batch_path(out_dir: str, table: str, batch_id: int) -> str:
     return os.path.join(out_dir, table, f"batch={batch_id}")
@@ -19,11 +21,12 @@ def write_batch(df: DataFrame, out_dir: str, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, out_dir: str, table: str, schema: str | None = None) -> DataFrame:
     """All written batches of ``table`` with their ``batch`` number."""
-    path = os.path.join(out_dir, table)
-    reader = spark.read
-    if schema is not None and not os.path.exists(path):
+    batches = read_parquet_or_none(spark, os.path.join(out_dir, table))
+    if batches is None and schema is not None:
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
-    return reader.parquet(path)
+    if batches is None:
+        raise FileNotFoundError(f"no batches of {table} under {out_dir}")
+    return batches
 
 
 def latest_per_key(batches: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
