@@ -20,18 +20,24 @@ def customer_rows(spark: SparkSession, root: str) -> DataFrame:
 def customer_table_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the export into the typed table; quarantine rejected rows with a reason.
 
-    Writes ``customers`` and ``customer_rejects`` under a fresh folder of the
-    storage root and returns the written typed table.
+    Rows are classified once and written in one pass to ``rows`` under a fresh
+    folder of the storage root, partitioned by ``status``: ``status=kept`` is
+    the typed customer table and ``status=rejected`` the quarantine, each row
+    with its ``reject_reason``.  Returns the written typed table, read back
+    through partition pruning.
     """
     out = new_output_dir(spark, "customer_table_load")
-    classified = customers.classify_rows(read_table(spark, root, CUSTOMERS)).checkpoint()
-    classified.where(F.col("reject_reason").isNotNull()).select(
+    classified = customers.classify_rows(read_table(spark, root, CUSTOMERS))
+    status = F.when(F.col("reject_reason").isNull(), "kept").otherwise("rejected")
+    classified.withColumn("status", status).write.partitionBy("status").mode("overwrite").parquet(f"{out}/rows")
+    return spark.read.parquet(f"{out}/rows").where(F.col("status") == "kept").select(*customers.CUSTOMER_COLUMNS)
+
+
+def customer_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The quarantine written by ``customer_table_load`` into ``table_dir``."""
+    return spark.read.parquet(f"{table_dir}/rows").where(F.col("status") == "rejected").select(
         "RowNumber", F.col("reject_reason").alias("reason"), *customers.CUSTOMER_COLUMNS[1:]
-    ).write.mode("overwrite").parquet(f"{out}/customer_rejects")
-    classified.where(F.col("reject_reason").isNull()).select(*customers.CUSTOMER_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/customers")
-    return spark.read.parquet(f"{out}/customers")
+    )
 
 
 def churn_overall(spark: SparkSession, root: str) -> DataFrame:

@@ -19,15 +19,20 @@ def storage_root(spark: SparkSession) -> str:
 
     Jobs write their tables, quarantines, models and streaming progress under it,
     so that lost executors or a restarted job find them again.  When the
-    session names none (a local session), a fresh scratch folder is made and set
-    on the session.
+    session names none (a local session), the context's checkpoint folder is
+    used, and a fresh scratch folder is made for it if it has none either.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="churnkit-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="churnkit-"))
+        current = sc.getCheckpointDir()
+    return current
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:

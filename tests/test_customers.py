@@ -59,3 +59,17 @@ def test_schema_profile_of_empty_table(spark):
     assert len(got) == 14
     assert {(r["non_null"], r["total_rows"]) for r in got} == {(0, 0)}
     assert got[8]["data_type"] == "decimal(20,2)"
+
+
+def test_table_load_writes_kept_and_quarantined_rows_that_cover_the_input(spark, sf0001):
+    from churnkit.plans import customer_jobs
+
+    kept = customer_jobs.customer_table_load(spark, sf0001)
+    table_dir = kept.inputFiles()[0].split("/rows/")[0]
+    rejects = customer_jobs.customer_rejects(spark, table_dir)
+    kept_ids = {r[0] for r in kept.select("RowNumber").collect()}
+    rejected = {r[0]: r[1] for r in rejects.select("RowNumber", "reason").collect()}
+    distinct = {r[0] for r in spark.read.parquet(f"{sf0001}/bank_customers.parquet").select("RowNumber").distinct().collect()}
+    assert kept.count() == len(kept_ids)
+    assert not kept_ids & set(rejected) and kept_ids | set(rejected) == distinct
+    assert set(rejected.values()) <= {"null_key", "shared_key", "long_text"}
