@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.operators.ordering import probability_bucket, running_totals_desc
+from churnkit.operators.ordering import PROBABILITY_BUCKETS, global_row_number, probability_bucket, running_totals_desc
 
 REPORT_LABELS = ["0", "1", "accuracy", "macro avg", "weighted avg"]
 
@@ -240,3 +240,59 @@ def downsampled_curve(cum: DataFrame, groups: Sequence[str], points: int = 1000,
     first_in_slice = (F.col("cum_n") - F.col("n") == 0) | (slice_of != prev_slice_of)
     lowest = F.col("cum_n") == F.col("total_n")
     return pr_points(cum.where(first_in_slice | lowest), groups, score)
+
+
+def lift_table(
+    rows: DataFrame,
+    groups: Sequence[str],
+    bins: int = 10,
+    score: str = "score",
+    label: str = "label",
+    key: str = "CustomerId",
+) -> DataFrame:
+    """Per group and score bin (bin 1 holds the highest scores): customers, churners and lift.
+
+    Rows with a 0/1 label are ranked by score descending, ties by ``key``
+    ascending; row r of the group's n rows falls in bin ceil(bins * r / n), so
+    bins differ in size by at most one row and every row is counted once.  The
+    rank is a global row number computed per score bucket, so no step orders
+    all rows in one task.  ``lift`` is the bin's churn rate over the group's,
+    ``capture_rate`` the share of all churners caught in this and higher bins,
+    ``cum_lift`` the churn rate of this and higher bins over the group's.
+    """
+    groups = list(groups)
+    labelled = rows.where(F.col(label).isin(0, 1)).select(*groups, key, score, label)
+    totals = labelled.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.sum(label).alias("_pos"))
+    high_first = F.lit(PROBABILITY_BUCKETS - 1) - probability_bucket(F.col(score))
+    ranked = global_row_number(labelled, [F.col(score).desc(), F.col(key).asc()], high_first, "_r", groups)
+    binned = ranked.join(totals, on=groups, how="inner").withColumn(
+        "bin", ((F.col("_r") * bins + F.col("_n") - 1) / F.col("_n")).cast("long").cast("int")
+    )
+    per_bin = binned.groupBy(*groups, "bin").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(label).cast("long").alias("churners"),
+        F.max(score).alias("max_score"),
+        F.min(score).alias("min_score"),
+        F.first("_n").alias("_n"),
+        F.first("_pos").alias("_pos"),
+    )
+    # At most ``bins`` rows per group from here on.
+    upto = Window.partitionBy(*groups).orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    overall = F.col("_pos").cast("double") / F.col("_n")
+    cum_customers = F.sum("customers").over(upto)
+    cum_churners = F.sum("churners").over(upto)
+    rate = F.col("churners").cast("double") / F.col("customers")
+    return per_bin.select(
+        *groups,
+        "bin",
+        "customers",
+        "churners",
+        "max_score",
+        "min_score",
+        rate.alias("churn_rate"),
+        cum_customers.alias("cum_customers"),
+        cum_churners.alias("cum_churners"),
+        F.when(F.col("_pos") > 0, rate / overall).alias("lift"),
+        F.when(F.col("_pos") > 0, cum_churners / F.col("_pos")).alias("capture_rate"),
+        F.when(F.col("_pos") > 0, (cum_churners / cum_customers) / overall).alias("cum_lift"),
+    )

@@ -117,6 +117,15 @@ def roc_auc_by_scorer(spark: SparkSession, root: str) -> DataFrame:
     return ev.roc_auc(ev.cumulative_counts(_scorer_counts(spark, root), SCORER), SCORER)
 
 
+def lift_by_decile(spark: SparkSession, root: str) -> DataFrame:
+    """Per scorer and score decile of the labelled current scores: churners caught and lift.
+
+    Sizes an outreach campaign: how many churners calling the top k tenths of
+    customers reaches, and how much better than calling at random that is.
+    """
+    return ev.lift_table(evaluation_rows(spark, root), SCORER, bins=10)
+
+
 def best_f1_threshold(spark: SparkSession, root: str) -> DataFrame:
     return ev.best_f1(ev.cumulative_counts(_scorer_counts(spark, root), SCORER), SCORER)
 

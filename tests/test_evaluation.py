@@ -98,3 +98,39 @@ def test_precision_at_recall_and_downsampling(spark):
     for lo, hi in zip(ts, ts[1:]):
         between = sum(1 for s in scores if lo < s < hi)
         assert between <= 0.002 * len(scores) + max(scores.count(lo), scores.count(hi))
+
+
+def test_lift_table_matches_brute_force(spark):
+    import math
+    import random
+
+    from churnkit.operators import evaluation as ev
+
+    rng = random.Random(7)
+    rows = []
+    for cid in range(1, 38):  # 37 labelled rows: bins differ in size; scores tie across bin edges
+        rows.append(("a", cid, rng.choice([0.9, 0.5, 0.5, 0.2, 0.1, 1.5, -0.3]), rng.choice([0, 1])))
+    rows += [("a", 100, 0.7, None), ("a", 101, 0.7, 2)]  # odd rows: no label, a label that is not 0/1
+    rows += [("b", cid, 0.3, 0) for cid in range(1, 8)]  # a group without churners
+    df = spark.createDataFrame(rows, "scorer string, CustomerId long, score double, label int")
+    got = {(r.scorer, r.bin): r for r in ev.lift_table(df, ["scorer"], bins=10).collect()}
+
+    want = {}
+    for g in ("a", "b"):
+        grp = sorted([r for r in rows if r[0] == g and r[3] in (0, 1)], key=lambda r: (-r[2], r[1]))
+        n, pos = len(grp), sum(r[3] for r in grp)
+        cum_c = cum_p = 0
+        for b in range(1, 11):
+            members = [r for i, r in enumerate(grp, start=1) if math.ceil(10 * i / n) == b]
+            if not members:
+                continue
+            c, p = len(members), sum(r[3] for r in members)
+            cum_c, cum_p = cum_c + c, cum_p + p
+            want[(g, b)] = (c, p, cum_c, cum_p, (p / c) / (pos / n) if pos else None, cum_p / pos if pos else None)
+    assert set(got) == set(want)
+    for k, (c, p, cc, cp, lift, capture) in want.items():
+        r = got[k]
+        assert (r.customers, r.churners, r.cum_customers, r.cum_churners) == (c, p, cc, cp)
+        assert (r.lift is None) == (lift is None) and (lift is None or abs(r.lift - lift) < 1e-12)
+        assert (r.capture_rate is None) == (capture is None) and (capture is None or abs(r.capture_rate - capture) < 1e-12)
+    assert sum(r.customers for r in got.values() if r.scorer == "a") == 37
