@@ -296,3 +296,33 @@ def lift_table(
         F.when(F.col("_pos") > 0, cum_churners / F.col("_pos")).alias("capture_rate"),
         F.when(F.col("_pos") > 0, (cum_churners / cum_customers) / overall).alias("cum_lift"),
     )
+
+
+def calibration_table(rows: DataFrame, groups: Sequence[str], buckets: int = 10, score: str = "score", label: str = "label") -> DataFrame:
+    """Per group and equal-width probability bucket: mean score beside the observed churn rate.
+
+    Rows with a 0/1 label fall in bucket floor(score * buckets), scores outside
+    [0, 1] in the end buckets.  ``gap`` is the observed rate minus the mean
+    score: near 0 when scores can be read as probabilities.  One grouped
+    aggregate with a map-side partial; buckets without rows are absent.
+    """
+    groups = list(groups)
+    labelled = rows.where(F.col(label).isin(0, 1))
+    bucket = probability_bucket(F.col(score), buckets)
+    per_bucket = labelled.groupBy(*groups, bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(label).cast("long").alias("churners"),
+        F.avg(score).alias("mean_score"),
+    )
+    rate = F.col("churners").cast("double") / F.col("customers")
+    return per_bucket.select(
+        *groups,
+        "bucket",
+        (F.col("bucket") / F.lit(buckets)).alias("bucket_low"),
+        ((F.col("bucket") + 1) / F.lit(buckets)).alias("bucket_high"),
+        "customers",
+        "churners",
+        "mean_score",
+        rate.alias("churn_rate"),
+        (rate - F.col("mean_score")).alias("gap"),
+    )

@@ -126,6 +126,15 @@ def lift_by_decile(spark: SparkSession, root: str) -> DataFrame:
     return ev.lift_table(evaluation_rows(spark, root), SCORER, bins=10)
 
 
+def calibration_by_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Per scorer, mean score against observed churn in tenths of the probability range.
+
+    Checks whether a scorer's output can be read as a churn probability before
+    it is used to size outreach or to set a cost-based cutoff.
+    """
+    return ev.calibration_table(evaluation_rows(spark, root), SCORER, buckets=10)
+
+
 def best_f1_threshold(spark: SparkSession, root: str) -> DataFrame:
     return ev.best_f1(ev.cumulative_counts(_scorer_counts(spark, root), SCORER), SCORER)
 

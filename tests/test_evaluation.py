@@ -134,3 +134,14 @@ def test_lift_table_matches_brute_force(spark):
         assert (r.lift is None) == (lift is None) and (lift is None or abs(r.lift - lift) < 1e-12)
         assert (r.capture_rate is None) == (capture is None) and (capture is None or abs(r.capture_rate - capture) < 1e-12)
     assert sum(r.customers for r in got.values() if r.scorer == "a") == 37
+
+
+def test_calibration_buckets_by_hand(spark):
+    from churnkit.operators import evaluation as ev
+
+    rows = [("a", 0.05, 0), ("a", 0.0, 1), ("a", 0.95, 1), ("a", 1.0, 1), ("a", 1.7, 0), ("a", -0.2, 0), ("a", 0.5, None), ("a", 0.5, 3)]
+    df = spark.createDataFrame(rows, "scorer string, score double, label int")
+    got = {r.bucket: (r.customers, r.churners, round(r.mean_score, 12), round(r.gap, 12)) for r in ev.calibration_table(df, ["scorer"]).collect()}
+    # Out-of-range scores land in the end buckets; unlabelled and non-0/1 rows are left out.
+    assert got == {0: (3, 1, round((0.05 + 0.0 - 0.2) / 3, 12), round(1 / 3 - (0.05 + 0.0 - 0.2) / 3, 12)),
+                   9: (3, 2, round((0.95 + 1.0 + 1.7) / 3, 12), round(2 / 3 - (0.95 + 1.0 + 1.7) / 3, 12))}
