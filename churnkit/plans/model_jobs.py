@@ -145,6 +145,11 @@ def forest_fit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """The trained forest's feature importances, ranked, to explain the final model."""
+    return models.ranked_importances(spark, trained_forest(spark, root))
+
+
 def forest_score(spark: SparkSession, root: str) -> DataFrame:
     return models.score(trained_forest(spark, root), test_rows(spark, root))
 

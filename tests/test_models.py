@@ -52,3 +52,14 @@ def test_forest_is_repeatable_under_any_layout(spark, sf0001):
         runs.append(sorted((r[0], r[2]) for r in models.score(model, test).collect()))
     assert runs[0] == runs[1]
     assert all(0.0 <= p <= 1.0 for _, p in runs[0])
+
+
+def test_forest_importances_rank_all_features(spark, sf0001):
+    from churnkit.operators.features import ENCODED_FEATURES
+    from churnkit.plans import model_jobs
+
+    rows = model_jobs.forest_feature_importance(spark, sf0001).orderBy("rank_no").collect()
+    assert sorted(r.feature for r in rows) == sorted(ENCODED_FEATURES)
+    assert [r.rank_no for r in rows] == list(range(1, len(ENCODED_FEATURES) + 1))
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+    assert all(a.importance >= b.importance for a, b in zip(rows, rows[1:]))
