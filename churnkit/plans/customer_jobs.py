@@ -60,6 +60,21 @@ def churn_by_products(spark: SparkSession, root: str) -> DataFrame:
     return segments.churn_by_products(customer_rows(spark, root))
 
 
+def churn_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """Churn rate columns per ten-year age band (``age_band`` is its lowest age), youngest first.
+
+    Age is the strongest single driver in the fitted models; the bands show
+    where along the age range the risk rises.
+    """
+    rows = customer_rows(spark, root).withColumn("age_band", (F.floor(F.col("Age") / 10) * 10).cast("int"))
+    return segments.churn_rate(rows, ["age_band"]).orderBy(F.col("age_band").asc_nulls_first())
+
+
+def churn_by_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Churn rate columns per whole year of tenure, shortest first."""
+    return segments.churn_rate(customer_rows(spark, root), ["Tenure"]).orderBy(F.col("Tenure").asc_nulls_first())
+
+
 def balance_by_outcome(spark: SparkSession, root: str) -> DataFrame:
     return segments.balance_by_outcome(customer_rows(spark, root))
 
