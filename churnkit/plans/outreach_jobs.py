@@ -57,7 +57,10 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     Returns the numeric panels as one long table.
     """
     out = new_output_dir(spark, "dashboard_refresh")
-    scored = scored_holdout(spark, root).checkpoint()
+    # The scored holdout is written once and every panel reads it back, so the
+    # forest scores each row once and a lost executor never rescores.
+    scored_holdout(spark, root).write.mode("overwrite").parquet(f"{out}/scored_holdout")
+    scored = spark.read.parquet(f"{out}/scored_holdout")
     export_scored_holdout(scored, f"{out}/outreach_export")
     outreach.outcome_share(scored).write.mode("overwrite").parquet(f"{out}/outcome_share")
     outreach.churn_by_geography(scored).write.mode("overwrite").parquet(f"{out}/churn_by_geography")
