@@ -18,6 +18,8 @@ def plan_text(df):
         score_jobs.pr_curves_by_model,
         score_jobs.threshold_sweep,
         score_jobs.delivery_lateness_profile,
+        score_jobs.lift_by_decile,
+        score_jobs.calibration_by_bucket,
         outreach_jobs.high_risk_list,
     ],
 )
@@ -27,6 +29,14 @@ def test_no_python_and_no_single_partition_window_over_rows(spark, sf0001, job):
     assert "FlatMapGroupsInPandas" not in text
 
 
+def test_export_line_split_runs_once_per_line(spark, sf0001):
+    from churnkit.plans import export_jobs
+
+    # A status filter pushed into the parser would repeat the split in every reference to a field.
+    text = plan_text(export_jobs.export_table_reconcile(spark, sf0001))
+    assert text.count("regexp_extract_all") == 1
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
     text = plan_text(customer_jobs.churn_by_gender(spark, sf0001))
     assert "ReadSchema: struct<RowNumber:bigint,Gender:string,Exited:int>" in text
