@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.operators.ordering import PROBABILITY_BUCKETS, global_row_number, probability_bucket, running_totals_desc
+from churnkit.operators.ordering import probability_bucket, rank_by_score_desc, running_totals_desc
 
 REPORT_LABELS = ["0", "1", "accuracy", "macro avg", "weighted avg"]
 
@@ -255,16 +255,15 @@ def lift_table(
     Rows with a 0/1 label are ranked by score descending, ties by ``key``
     ascending; row r of the group's n rows falls in bin ceil(bins * r / n), so
     bins differ in size by at most one row and every row is counted once.  The
-    rank is a global row number computed per score bucket, so no step orders
-    all rows in one task.  ``lift`` is the bin's churn rate over the group's,
+    rank is computed per (score, key range) cell, so no step orders all rows,
+    or all rows of one tied score, in one task.  ``lift`` is the bin's churn rate over the group's,
     ``capture_rate`` the share of all churners caught in this and higher bins,
     ``cum_lift`` the churn rate of this and higher bins over the group's.
     """
     groups = list(groups)
     labelled = rows.where(F.col(label).isin(0, 1)).select(*groups, key, score, label)
     totals = labelled.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.sum(label).alias("_pos"))
-    high_first = F.lit(PROBABILITY_BUCKETS - 1) - probability_bucket(F.col(score))
-    ranked = global_row_number(labelled, [F.col(score).desc(), F.col(key).asc()], high_first, "_r", groups)
+    ranked = rank_by_score_desc(labelled, score, key, groups, "_r")
     binned = ranked.join(totals, on=groups, how="inner").withColumn(
         "bin", ((F.col("_r") * bins + F.col("_n") - 1) / F.col("_n")).cast("long").cast("int")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.operators.ordering import global_row_number, probability_bucket
+from churnkit.operators.ordering import rank_by_score_desc
 from churnkit.operators.segments import churn_rate, share_of_rows
 from churnkit.sources.customers import CUSTOMER_COLUMNS
 
@@ -49,15 +49,13 @@ def high_risk_count(scored: DataFrame) -> DataFrame:
 def high_risk_list(scored: DataFrame, cutoff: float = OUTREACH_CUTOFF) -> DataFrame:
     """Flagged customers ranked by descending probability, then ascending CustomerId.
 
-    Ranks are computed per probability bucket with bucket offsets, so the list
-    is never sorted in a single task.
+    Ranks are computed per (probability, key range) cell with cell offsets, so
+    the list is never sorted in a single task, even when many customers tie.
     """
     flagged = scored.where(F.col(PROBABILITY) >= cutoff).select(
         "CustomerId", "Surname", "Geography", "Gender", "Age", "Balance", "Exited", PROBABILITY
     )
-    # Bucket 0 holds the highest probabilities.
-    bucket = F.lit(1023) - probability_bucket(F.col(PROBABILITY))
-    ranked = global_row_number(flagged, [F.col(PROBABILITY).desc(), F.col("CustomerId").asc()], bucket)
+    ranked = rank_by_score_desc(flagged, PROBABILITY, "CustomerId")
     return ranked.select(
         "rank_no", "CustomerId", "Surname", "Geography", "Gender", "Age", "Balance", "Exited", PROBABILITY
     ).orderBy("rank_no")

@@ -145,3 +145,25 @@ def test_calibration_buckets_by_hand(spark):
     # Out-of-range scores land in the end buckets; unlabelled and non-0/1 rows are left out.
     assert got == {0: (3, 1, round((0.05 + 0.0 - 0.2) / 3, 12), round(1 / 3 - (0.05 + 0.0 - 0.2) / 3, 12)),
                    9: (3, 2, round((0.95 + 1.0 + 1.7) / 3, 12), round(2 / 3 - (0.95 + 1.0 + 1.7) / 3, 12))}
+
+
+def test_rank_by_score_desc_matches_sorting_with_heavy_ties(spark):
+    import random
+
+    from churnkit.operators.ordering import rank_by_score_desc
+
+    rng = random.Random(11)
+    rows = []
+    for g in ("a", "b"):
+        keys = rng.sample(range(-5000, 60000), 3000)  # unique keys per group, negatives included
+        for i, k in enumerate(keys):
+            # A third of the rows share one score; the rest spread, some outside [0, 1].
+            s = 0.25 if i % 3 == 0 else rng.choice([0.0, 1.0, 1.2, -0.1, round(rng.random(), 3)])
+            rows.append((g, k, s))
+    df = spark.createDataFrame(rows, "g string, k long, s double")
+    got = {(r.g, r.k): r.rank_no for r in rank_by_score_desc(df, "s", "k", ["g"]).collect()}
+    want = {}
+    for g in ("a", "b"):
+        for i, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1])), start=1):
+            want[(g, r[1])] = i
+    assert got == want
