@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnkit.llm.words import FREQUENT, PretokenSplitter, frequent_words, saved, shipped, word_counts
+from churnkit.llm.words import FREQUENT, PretokenSplitter, frequent_words, saved, shipped, slices, word_counts
 from churnkit.sources.tables import read_table
 
 #: Tokens that fit the context window that documents are checked against.
@@ -54,7 +54,7 @@ def count_tokens(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, get = splitter(), known.value.get
-        for batch in batches:
+        for batch in slices(batches):
             n_bytes, tokens, words, counts = [], [], [], []
             for text in batch["text"].to_pylist():
                 text, total, rare = text or "", 0, {}

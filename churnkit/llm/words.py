@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,12 @@ PRETOKEN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Most words that are sent to every task: some 50 to 100 MB in each Python worker.
-FREQUENT = 400_000
-#: Chunks that a splitter remembers before it starts anew.
-REMEMBERED = 500_000
+#: Most words that are sent to every task: some 40 to 80 MB in each Python worker.
+FREQUENT = 250_000
+#: Chunks with other characters than letters that a splitter remembers before it starts anew.
+REMEMBERED = 50_000
+#: Texts that a task handles at once.
+SLICE = 2_000
 
 
 class _Unclean(Exception):
@@ -37,9 +41,10 @@ class PretokenSplitter(dict):
     """Splits a text into the pre-tokens of a byte-level vocabulary.
 
     A pre-token never spans the gap between a word and a single space after it, so the
-    text is cut at single spaces and the pre-tokens of each distinct chunk are remembered.
-    Texts with other runs of white space next to a space are matched as a whole.
-    ``specials`` are strings that the vocabulary treats as one token wherever they occur.
+    text is cut at single spaces.  A chunk of letters alone is one pre-token; those of the
+    other chunks are matched, and remembered.  Texts with other runs of white space next to
+    a space are matched as a whole.  ``specials`` are strings that the vocabulary treats as
+    one token wherever they occur.
     """
 
     def __init__(self, specials: tuple[str, ...] = ()) -> None:
@@ -53,7 +58,8 @@ class PretokenSplitter(dict):
             raise _Unclean
         if len(self) >= REMEMBERED:
             self.clear()
-        self[chunk] = found = self._findall(" " + chunk)
+        word, last = chunk[:-1], chunk[-1]
+        self[chunk] = found = [" " + word, last] if last in ".,;:!?" and word.isalpha() else self._findall(" " + chunk)
         return found
 
     def __call__(self, text: str) -> list[str]:
@@ -67,14 +73,47 @@ class PretokenSplitter(dict):
         if not first or first[-1].isspace():
             return self._findall(text)
         words = self._findall(first)
+        add = words.append
         try:
-            for found in map(self.__getitem__, chunks):
-                words += found
+            for chunk in chunks:
+                if chunk.isalpha():
+                    add(" " + chunk)
+                else:
+                    words += self[chunk]
         except _Unclean:
             return self._findall(text)
         return words
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into smaller ones, to hold fewer texts as Python objects at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
+def chunks_of(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Cut texts at ASCII white space: the number of chunks in each text, the chunks' codes, and the chunk of each code.
+
+    Null texts have none.  ``lower`` turns A to Z into lower case first.
+    """
+    texts = texts.fill_null("")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    coded = lists.flatten().dictionary_encode()
+    chunks, codes, sizes = coded.dictionary.to_pylist(), coded.indices.to_numpy(), pc.list_value_length(lists).to_numpy()
+    if "" in chunks:  # before white space that a text starts with, or behind that it ends with
+        real = codes != chunks.index("")
+        sizes = np.diff(np.concatenate([[0], np.cumsum(real)])[np.concatenate([[0], np.cumsum(sizes)])])
+        codes = codes[real]
+    return sizes, codes, chunks
+
+
+def gathered(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches ``flat[start : start + size]``, one behind the other."""
+    ends = np.cumsum(sizes)
+    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared storage folder and read it back: computed once, and safe from lost executors."""
     path = new_output_dir(df.sparkSession, job)
@@ -92,7 +131,7 @@ def word_counts(texts: DataFrame, splitter: Callable[[], Callable[[str], list]],
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = splitter()
-        for batch in batches:
+        for batch in slices(batches):
             counts: Counter = Counter()
             for text in batch["text"].to_pylist():
                 if text:
