@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding of whole documents.
 
 Each distinct word of the corpus is encoded once.  The ids of the most frequent words go to
-every task.  The rare words of a text are exploded with their positions and shuffled to
-their ids, which then return to the text and fill its gaps.  Decoding looks up the bytes of
+every task.  The other words of a text are exploded with their positions and grouped by
+word; their ids then return to the text and fill its gaps.  Decoding looks up the bytes of
 each id in the vocabulary's table, which has one row per id.
 """
 
@@ -11,18 +11,22 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.words import FREQUENT, PRETOKEN, PretokenSplitter, frequent_words, saved, shipped, slices, word_counts
+from churnkit.llm.words import (
+    FREQUENT, PRETOKEN, KnownWords, column, frequent_words, gathered, pretokens_of, saved, shipped, slices, sums, word_counts,
+)
 from churnkit.sources.tables import read_table
 
 
@@ -32,18 +36,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def word_ids(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """The distinct words of ``docs`` with their frequency ``n`` and their token ``ids``."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("words", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens={})
-        for batch in batches:
-            ids = [encoding.encode_ordinary(word) for word in batch["word"].to_pylist()]
-            yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
-
-    return word_counts(docs, PretokenSplitter).mapInArrow(encode, "word string, n long, ids array<int>")
-
-
 def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = FREQUENT) -> DataFrame:
     """``doc_id`` and ``ids`` (token ids as little-endian 4-byte numbers) for every row of ``docs``.
 
@@ -54,66 +46,78 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = FREQUENT) -
     ``doc_id`` or have none, each keep a row of their own.  An empty table gives an empty
     result.  Columns other than ``doc_id`` and ``text`` are not read.
     """
-    words = saved(word_ids(docs, ranks), "word-ids")
-    top = frequent_words(words, frequent)
-    ids = (np.array(x, "<i4").tobytes() for x in top["ids"].to_pylist())
-    known = shipped(docs.sparkSession, dict(zip(top["word"].to_pylist(), ids, strict=True)))
+
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = tiktoken.Encoding("words", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens={})
+        for batch in batches:
+            ids = [array("i", encoding.encode_ordinary(word)).tobytes() for word in batch["word"].to_pylist()]
+            yield batch.append_column("ids", pa.array(ids, pa.binary()))
+
+    top = frequent_words(saved(word_counts(docs, pretokens_of), "pretokens"), frequent)
+    top = top.mapInArrow(encode_words, "word string, n long, ids binary").toArrow().combine_chunks()
+    known = shipped(docs.sparkSession, (KnownWords(column(top, "word")), *flat_ids(column(top, "ids"))))
 
     def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, frequent = PretokenSplitter(), known.value
         for batch in slices(batches):
-            keys, positions, found = [], [], []
-            for text in batch["text"].to_pylist():
-                own = [(at, word) for at, word in enumerate(split(text or "")) if word not in frequent]
-                if own:
-                    keys += [text_key(text)] * len(own)
-                    positions += [at for at, _ in own]
-                    found += [word for _, word in own]
+            sizes, codes, words = pretokens_of(batch["text"])
+            unknown = (known.value[0].find(words) < 0)[codes]
+            found = pa.array(codes[unknown])
+            position = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            keys = text_keys(batch["text"]).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[unknown]))
             yield pa.record_batch({
-                "key": pa.array(keys, pa.binary()),
-                "position": pa.array(positions, pa.int32()),
-                "word": pa.array(found, pa.string()),
+                "key": keys, "position": pa.array(position[unknown], pa.int32()), "word": words.take(found),
             })
 
-    gaps = saved(
+    gaps = (
         docs.select("text").mapInArrow(find_rare, "key binary, position int, word string")
-        .distinct()  # texts that occur again have the same gaps
-        .join(words.select("word", "ids"), "word")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "ids"))).alias("gaps"))
-        .select("key", F.col("gaps.ids").alias("gaps")),
-        "rare-word-ids",
+        .groupBy("word").agg(F.collect_list(F.struct("key", "position")).alias("places"))  # fewer than a frequent word has
+        .mapInArrow(encode_words, "word string, places array<struct<key binary, position int>>, ids binary")
+        .select(F.explode("places").alias("place"), "ids")
+        .groupBy("place.key")
+        # Texts that occur again name the same gaps again.
+        .agg(F.array_sort(F.collect_set(F.struct("place.position", "ids"))).alias("gaps"))
+        .select("key", F.col("gaps.ids").alias("gaps"))
     )
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor().compress
+        compress = zstandard.ZstdCompressor(level=6).compress
         for batch in slices(batches):
-            texts = batch["text"].to_pylist()
+            packed = [compress((text or "").encode()) for text in batch["text"].to_pylist()]
             yield pa.record_batch({
-                "doc_id": batch["doc_id"],
-                "key": pa.array([text_key(text) for text in texts], pa.binary()),
-                "packed": pa.array([compress((text or "").encode()) for text in texts], pa.binary()),
+                "doc_id": batch["doc_id"], "key": text_keys(batch["text"]), "packed": pa.array(packed, pa.binary()),
             })
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, get, expand = PretokenSplitter(), known.value.get, zstandard.ZstdDecompressor().decompress
-        for batch in slices(batches, 500):
-            encoded = []
-            for packed, gaps in zip(batch["packed"].to_pylist(), batch["gaps"].to_pylist(), strict=True):
-                parts = list(map(get, split(expand(packed).decode())))
-                if gaps:
-                    rare = iter(gaps)
-                    parts = [np.array(next(rare), "<i4").tobytes() if part is None else part for part in parts]
-                encoded.append(b"".join(parts))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(encoded, pa.binary())})
+        expand = zstandard.ZstdDecompressor().decompress
+        table, starts, lengths, flat = known.value
+        for batch in slices(batches):
+            texts = pa.array([expand(packed) for packed in batch["packed"].to_pylist()], pa.binary()).cast(pa.string())
+            sizes, codes, words = pretokens_of(texts)
+            at = table.find(words)[codes]
+            gap_starts, gap_lengths, gap_ids = flat_ids(batch["gaps"].flatten())
+            start, length = np.append(starts, 0)[at], np.append(lengths, 0)[at]
+            start[at < 0], length[at < 0] = gap_starts + len(flat), gap_lengths
+            ids = gathered(np.concatenate([flat, gap_ids]), start, length)
+            ends = 4 * np.concatenate([[0], np.cumsum(sums(length, sizes))])
+            encoded = pa.Array.from_buffers(
+                pa.large_binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)]
+            )
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoded.cast(pa.binary())})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(shrink, "doc_id long, key binary, packed binary")
     return texts.join(gaps, "key", "left").select("doc_id", "packed", "gaps").mapInArrow(assemble, "doc_id long, ids binary")
 
 
-def text_key(text: str | None) -> bytes:
-    """A key of 16 bytes that equal texts share."""
-    return hashlib.blake2b((text or "").encode(), digest_size=16).digest()
+def flat_ids(ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the ids of each row start, how many there are, and the ids of all rows."""
+    lengths = pc.binary_length(ids).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    return np.cumsum(lengths) - lengths, lengths, np.frombuffer(b"".join(ids.to_pylist()), "<i4")
+
+
+def text_keys(texts: pa.Array) -> pa.Array:
+    """Keys of 16 bytes that only equal texts share."""
+    digest = partial(hashlib.blake2b, digest_size=16)
+    return pa.array([digest((text or "").encode()).digest() for text in texts.to_pylist()], pa.binary())
 
 
 def digests(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

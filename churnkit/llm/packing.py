@@ -15,15 +15,17 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnkit.llm.words import chunks_of, gathered, saved, shipped, slices
+from churnkit.llm.words import chunks_of, gathered, saved, shipped, slices, sums
 from churnkit.sources.tables import read_table
 
 #: Tokens that a training sequence holds.
@@ -39,38 +41,48 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 class ChunkIds(dict):
     """Token ids of texts, with those of each chunk between ASCII white space encoded when first met.
 
-    Only for vocabularies that drop white space and never let a token span it, or span a
-    letter and a mark after it.
+    Only for vocabularies that drop white space, mark the last token of each word by
+    ``</w>``, and never let a token span white space, or a letter and a mark after it.
     """
 
     def __init__(self, model: str) -> None:
         super().__init__()
         self._tokenizer = Tokenizer.from_str(model)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids; null texts have none."""
         if len(self) >= REMEMBERED:
             self.clear()
-        sizes, codes, chunks = chunks_of(texts)
+        marked = pc.replace_substring_regex(texts.fill_null(""), r"(\pL)([.,;:!?]+)(\s|$)", r"\1 \2\3")
+        sizes, codes, chunks = chunks_of(marked)
+        chunks = chunks.to_pylist()
         self._learn([chunk for chunk in chunks if chunk not in self])
         known = list(map(self.__getitem__, chunks))
-        flat = np.frombuffer(b"".join(known), "<u4")
-        lengths = np.array(list(map(len, known)), np.int64) // 4
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
         starts = np.cumsum(lengths) - lengths
-        before = np.concatenate([[0], np.cumsum(lengths[codes])])
-        return np.diff(before[np.concatenate([[0], np.cumsum(sizes)])]), gathered(flat, starts[codes], lengths[codes])
+        ids = gathered(np.frombuffer(b"".join(known), "<u4"), starts[codes], lengths[codes])
+        return sums(lengths[codes], sizes), ids
 
     def _learn(self, chunks: list[str]) -> None:
-        ended = {}  # words with a mark behind them
-        for chunk in chunks:
-            word = chunk.rstrip(".,;:!?")
-            if len(word) < len(chunk) and word.isalpha():
-                ended[chunk] = word, chunk[len(word) :]
-        new = {part for parts in ended.values() for part in parts if part not in self}
-        new = list(new.union(chunk for chunk in chunks if chunk not in ended))
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.update(zip(new, (array("I", e.ids).tobytes() for e in encoded), strict=True))
-        self.update({chunk: self[word] + self[mark] for chunk, (word, mark) in ended.items()})
+        # Chunks of letters are one word each, so that many can be encoded as one text.
+        words = [chunk for chunk in chunks if chunk.lower().isalpha()]
+        encoded = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(encoded.ids, "<u4")
+        ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist() if words else []
+        data = ids.tobytes()
+        self.update(zip(words, (data[start:end] for start, end in zip([0, *ends], ends)), strict=True))
+        others = [chunk for chunk in chunks if chunk not in self]
+        encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.update(zip(others, (array("I", e.ids).tobytes() for e in encoded), strict=True))
+
+
+@cache
+def chunk_ids(model: str) -> ChunkIds:
+    """The chunks that this Python worker has met, in whichever task."""
+    return ChunkIds(model)
 
 
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -81,10 +93,9 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
     model = Path(vocabulary).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk_ids = ChunkIds(model)
         for batch in slices(batches, 4_000):
             source, starts, lengths, sums, totals = [], [], [], [], []
-            sizes, ids = chunk_ids.ids(batch["text"])
+            sizes, ids = chunk_ids(model).ids(batch["text"])
             ids = np.insert(ids, np.cumsum(sizes), end_id)
             first = 0
             for row, total in enumerate((sizes + 1).tolist()):

@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import json
 import os
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnkit.llm.words import FREQUENT, PretokenSplitter, frequent_words, saved, shipped, slices, word_counts
+from churnkit.llm.words import (
+    FREQUENT, KnownWords, column, frequent_words, pretokens_of, saved, shipped, slices, sums, word_counts,
+)
 from churnkit.sources.tables import read_table
 
 #: Tokens that fit the context window that documents are checked against.
@@ -38,56 +41,47 @@ def count_tokens(
     ``doc_id`` values each keep a row of their own.  An empty table gives an empty result.
     Columns other than ``doc_id`` and ``text`` are not read.
     """
-    spark = docs.sparkSession
     model = Path(vocabulary).read_text(encoding="utf-8")
-    splitter = partial(PretokenSplitter, tuple(token["content"] for token in json.loads(model)["added_tokens"]))
+    split = partial(pretokens_of, specials=tuple(token["content"] for token in json.loads(model)["added_tokens"]))
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(model)
         for batch in batches:
-            encoded = tokenizer.encode_batch(batch["word"].to_pylist(), add_special_tokens=False)
-            yield batch.append_column("pieces", pa.array([len(e) for e in encoded], pa.int32()))
+            encoded = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
+            yield batch.append_column("pieces", pa.array([len(e) for e in encoded], pa.int64()))
 
-    words = saved(word_counts(docs, splitter).mapInArrow(pieces, "word string, n long, pieces int"), "pretokens")
-    top = frequent_words(words, frequent)
-    known = shipped(spark, dict(zip(top["word"].to_pylist(), top["pieces"].to_pylist(), strict=True)))
+    top = frequent_words(saved(word_counts(docs, split), "pretokens"), frequent)
+    top = top.mapInArrow(count_pieces, "word string, n long, pieces long").toArrow().combine_chunks()
+    known = shipped(docs.sparkSession, (KnownWords(column(top, "word")), column(top, "pieces").to_numpy()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, get = splitter(), known.value.get
+        table, pieces = known.value
         for batch in slices(batches):
-            n_bytes, tokens, words, counts = [], [], [], []
-            for text in batch["text"].to_pylist():
-                text, total, rare = text or "", 0, {}
-                for word, n in Counter(split(text)).items():
-                    if found := get(word):
-                        total += n * found
-                    else:
-                        rare[word] = n
-                n_bytes.append(len(text.encode()))
-                tokens.append(total)
-                words.append(list(rare))
-                counts.append(list(rare.values()))
+            sizes, codes, words = split(batch["text"])
+            at = table.find(words)
+            tokens = np.where(at < 0, 0, np.append(pieces, 0)[at])
+            unknown = (at < 0)[codes]
+            rare = pa.DictionaryArray.from_arrays(pa.array(codes[unknown]), words).cast(pa.string())
+            ends = np.concatenate([[0], np.cumsum(sums(unknown, sizes))])
             yield pa.record_batch({
                 "row": batch["row"],
                 "doc_id": batch["doc_id"],
-                "n_bytes": pa.array(n_bytes, pa.int64()),
-                "tokens": pa.array(tokens, pa.int64()),
-                "words": pa.array(words, pa.list_(pa.string())),
-                "counts": pa.array(counts, pa.list_(pa.int64())),
+                "n_bytes": pc.binary_length(batch["text"]).fill_null(0).cast(pa.int64()),
+                "tokens": pa.array(sums(tokens[codes], sizes)),
+                "words": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare),
             })
 
     frequencies = saved(
         docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
-        .mapInArrow(
-            measure, "row long, doc_id long, n_bytes long, tokens long, words array<string>, counts array<long>"
-        ),
+        .mapInArrow(measure, "row long, doc_id long, n_bytes long, tokens long, words array<string>"),
         "pretoken-frequencies",
     )
     rare = (
-        frequencies.select("row", F.explode(F.arrays_zip("words", "counts")).alias("f"))
-        .select("row", F.col("f.words").alias("word"), F.col("f.counts").alias("times"))
-        .join(words.select("word", "pieces"), "word")
-        .groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("rare_tokens"))
+        frequencies.select("row", F.explode("words").alias("word"))
+        .groupBy("word").agg(F.collect_list("row").alias("rows"))  # fewer than a frequent word has
+        .mapInArrow(count_pieces, "word string, rows array<long>, pieces long")
+        .select(F.explode("rows").alias("row"), "pieces")
+        .groupBy("row").agg(F.sum("pieces").alias("rare_tokens"))
     )
     n_tokens = F.col("tokens") + F.coalesce("rare_tokens", F.lit(0))
     return frequencies.join(rare, "row", "left").select(

@@ -1,17 +1,22 @@
-"""Splitting texts into words, counting the words of a corpus, and telling frequent words from rare ones.
+"""Splitting texts into words, and telling a corpus's frequent words from its rare ones.
 
 A corpus has far too many distinct words to send to every task, and far too many word
-occurrences to shuffle.  The operators that look words up therefore keep a table with one
-row per distinct word, send the most frequent ones to every task (at most ``FREQUENT``
-of them, which cover nearly all occurrences), and join the rest.
+occurrences to shuffle.  The operators that look words up therefore send the most frequent
+ones to every task (at most ``FREQUENT`` of them, which cover nearly all occurrences).  Only
+the occurrences of the other words are shuffled, grouped by word.  None of these groups is
+large, as its word would be a frequent one.
+
+Texts are handled as Arrow arrays: a split gives the number of words in each text, the codes
+of all words in order, and the word of each code.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -25,87 +30,77 @@ PRETOKEN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Most words that are sent to every task: some 40 to 80 MB in each Python worker.
-FREQUENT = 250_000
-#: Chunks with other characters than letters that a splitter remembers before it starts anew.
-REMEMBERED = 50_000
+#: Most words that are sent to every task: some 30 to 50 MB in each Python worker.
+FREQUENT = 1_000_000
 #: Texts that a task handles at once.
 SLICE = 2_000
 
+#: Word counts of texts, the codes of their words in order, and the word of each code.
+Coded = tuple[np.ndarray, np.ndarray, pa.Array]
 
-class _Unclean(Exception):
-    """A chunk that touches other white space than the single space before it."""
-
+_pretokens = regex.compile(PRETOKEN).findall
 
-class PretokenSplitter(dict):
-    """Splits a text into the pre-tokens of a byte-level vocabulary.
-
-    A pre-token never spans the gap between a word and a single space after it, so the
-    text is cut at single spaces.  A chunk of letters alone is one pre-token; those of the
-    other chunks are matched, and remembered.  Texts with other runs of white space next to
-    a space are matched as a whole.  ``specials`` are strings that the vocabulary treats as
-    one token wherever they occur.
-    """
 
-    def __init__(self, specials: tuple[str, ...] = ()) -> None:
-        super().__init__()
-        self._findall = regex.compile(PRETOKEN).findall
-        self._specials = specials
-        self._cut = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
-
-    def __missing__(self, chunk: str) -> list[str]:
-        if not chunk or chunk[0].isspace() or chunk[-1].isspace():
-            raise _Unclean
-        if len(self) >= REMEMBERED:
-            self.clear()
-        word, last = chunk[:-1], chunk[-1]
-        self[chunk] = found = [" " + word, last] if last in ".,;:!?" and word.isalpha() else self._findall(" " + chunk)
-        return found
-
-    def __call__(self, text: str) -> list[str]:
-        if any(special in text for special in self._specials):
-            parts = self._cut.split(text)
-            return [word for k, part in enumerate(parts) for word in ([part] if k % 2 else self._split(part))]
-        return self._split(text)
-
-    def _split(self, text: str) -> list[str]:
-        first, *chunks = text.split(" ")
-        if not first or first[-1].isspace():
-            return self._findall(text)
-        words = self._findall(first)
-        add = words.append
-        try:
-            for chunk in chunks:
-                if chunk.isalpha():
-                    add(" " + chunk)
-                else:
-                    words += self[chunk]
-        except _Unclean:
-            return self._findall(text)
-        return words
+def _chunk_pretokens(chunk: str) -> list[str]:
+    """The pre-tokens of a chunk with a single space before it."""
+    if chunk.isalpha():
+        return [" " + chunk]
+    word, last = chunk[:-1], chunk[-1:]
+    return [" " + word, last] if last in ".,;:!?" and word.isalpha() else _pretokens(" " + chunk)
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into smaller ones, to hold fewer texts as Python objects at once."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+def pretokens_of(texts: pa.Array, specials: tuple[str, ...] = ()) -> Coded:
+    """Cut texts into the pre-tokens of a byte-level vocabulary; null texts have none.
 
-
-def chunks_of(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Cut texts at ASCII white space: the number of chunks in each text, the chunks' codes, and the chunk of each code.
-
-    Null texts have none.  ``lower`` turns A to Z into lower case first.
+    A pre-token never spans the gap between a word and a single space after it, so texts are
+    cut at single spaces and each distinct chunk is matched once.  Texts with other runs of
+    white space next to a space are matched as a whole.  ``specials`` are strings that the
+    vocabulary treats as one token wherever they occur.
     """
     texts = texts.fill_null("")
+    lists = pc.split_pattern(texts, " ")
+    coded = lists.flatten().dictionary_encode()
+    chunks, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    edge = np.fromiter((not c or c[0].isspace() or c[-1].isspace() for c in chunks), np.int64, len(chunks))
+    whole = (sums(edge[codes], sizes) > 0) & (sizes > 1)
+    cut = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")").split if specials else lambda text: [text]
+    for special in specials:
+        whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+    parts = [[] if at_edge else _chunk_pretokens(chunk) for chunk, at_edge in zip(chunks, edge.tolist(), strict=True)]
+    for row, (start, as_one) in enumerate(zip(starts.tolist(), whole.tolist(), strict=True)):
+        if as_one:
+            pieces = enumerate(cut(texts[row].as_py()))
+            parts.append([word for k, piece in pieces for word in ([piece] if k % 2 else _pretokens(piece))])
+        else:  # there is no space before the first chunk
+            parts.append(_pretokens(chunks[codes[start]]))
+        codes[start] = len(parts) - 1
+    kept = np.repeat(~whole, sizes)
+    kept[starts] = True
+    codes, sizes = codes[kept], np.where(whole, 1, sizes)
+    words = pa.array(chain.from_iterable(parts), pa.string()).dictionary_encode()
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    flat = gathered(words.indices.to_numpy(), (np.cumsum(lengths) - lengths)[codes], lengths[codes])
+    return sums(lengths[codes], sizes), flat, words.dictionary
+
+
+def chunks_of(texts: pa.Array, lower: bool = False) -> Coded:
+    """Cut texts at ASCII white space; null texts have no chunks.  ``lower`` turns A to Z into lower case first."""
+    texts = texts.fill_null("")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     coded = lists.flatten().dictionary_encode()
-    chunks, codes, sizes = coded.dictionary.to_pylist(), coded.indices.to_numpy(), pc.list_value_length(lists).to_numpy()
-    if "" in chunks:  # before white space that a text starts with, or behind that it ends with
-        real = codes != chunks.index("")
-        sizes = np.diff(np.concatenate([[0], np.cumsum(real)])[np.concatenate([[0], np.cumsum(sizes)])])
-        codes = codes[real]
-    return sizes, codes, chunks
+    codes, sizes = coded.indices.to_numpy(), pc.list_value_length(lists).to_numpy()
+    empty = pc.index(coded.dictionary, "").as_py()
+    if empty >= 0:  # before white space that a text starts with, or behind that it ends with
+        sizes = sums(codes != empty, sizes)
+        codes = codes[codes != empty]
+    return sizes, codes, coded.dictionary
+
+
+def sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of consecutive stretches of ``values`` with the given sizes, which may be 0."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)])
 
 
 def gathered(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -114,6 +109,13 @@ def gathered(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into smaller ones, to hold less at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared storage folder and read it back: computed once, and safe from lost executors."""
     path = new_output_dir(df.sparkSession, job)
@@ -121,30 +123,20 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def word_counts(texts: DataFrame, splitter: Callable[[], Callable[[str], list]], kind: str = "string") -> DataFrame:
-    """Occurrences ``n`` of each distinct ``word`` in the column ``text``; null texts hold none.
-
-    ``splitter`` makes the function that cuts a text into words of type ``kind``.
-    """
-
-    schema = pa.schema({"word": pa.binary() if kind == "binary" else pa.string(), "n": pa.int64()})
+def word_counts(texts: DataFrame, split: Callable[[pa.Array], Coded]) -> DataFrame:
+    """Occurrences ``n`` of each distinct ``word`` in the column ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = splitter()
         for batch in slices(batches):
-            counts: Counter = Counter()
-            for text in batch["text"].to_pylist():
-                if text:
-                    counts.update(split(text))
-            yield pa.record_batch({"word": list(counts), "n": pa.array(counts.values(), pa.int64())}, schema)
+            _, codes, words = split(batch["text"])
+            n = np.bincount(codes, minlength=len(words))
+            yield pa.record_batch({"word": words, "n": pa.array(n.astype(np.int64))}).filter(pa.array(n > 0))
 
-    return (
-        texts.select("text").mapInArrow(count, f"word {kind}, n long")
-        .groupBy("word").agg(F.sum("n").alias("n"))
-    )
+    counted = texts.select("text").mapInArrow(count, "word string, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(words: DataFrame, limit: int = FREQUENT) -> pa.Table:
+def frequent_words(words: DataFrame, limit: int = FREQUENT) -> DataFrame:
     """The most frequent rows of a word table with the column ``n``, ``limit`` at most.
 
     Words count as equally frequent within steps of a twentieth, so the cut needs no sort of all words.
@@ -156,9 +148,36 @@ def frequent_words(words: DataFrame, limit: int = FREQUENT) -> pa.Table:
         if held > limit:
             break
         lowest = row["step"]
-    return words.where(step >= lowest if lowest is not None else F.lit(False)).toArrow()
+    return words.where(step >= lowest if lowest is not None else F.lit(False))
+
+
+class KnownWords:
+    """Finds many words at once in a table of bounded size, which stays compact in memory."""
+
+    def __init__(self, words: pa.Array) -> None:
+        hashes = self._hashes(words)
+        self.order = np.argsort(hashes)
+        self._sorted, self._words = hashes[self.order], words.take(pa.array(self.order))
+
+    @staticmethod
+    def _hashes(words: pa.Array) -> np.ndarray:
+        return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The row that each word had in the table, or -1.  Of words with equal hashes only one is found."""
+        if not len(self._words) or not len(words):
+            return np.full(len(words), -1)
+        at = np.minimum(np.searchsorted(self._sorted, self._hashes(words)), len(self._sorted) - 1)
+        equal = pc.equal(self._words.take(pa.array(at)), words).to_numpy(zero_copy_only=False)
+        return np.where(equal, self.order[at], -1)
 
 
 def shipped(spark: SparkSession, value: object):
     """Send a value of bounded size to every executor once."""
     return spark.sparkContext.broadcast(value)
+
+
+def column(table: pa.Table, name: str) -> pa.Array:
+    """A column of a collected table as one array."""
+    chunks = table[name].combine_chunks()
+    return chunks.combine_chunks() if isinstance(chunks, pa.ChunkedArray) else chunks
