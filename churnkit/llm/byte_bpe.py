@@ -68,7 +68,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = FREQUENT) -
                 "key": keys, "position": pa.array(position[unknown], pa.int32()), "word": words.take(found),
             })
 
-    gaps = (
+    gaps = saved(
         docs.select("text").mapInArrow(find_rare, "key binary, position int, word string")
         .groupBy("word").agg(F.collect_list(F.struct("key", "position")).alias("places"))  # fewer than a frequent word has
         .mapInArrow(encode_words, "word string, places array<struct<key binary, position int>>, ids binary")
@@ -76,7 +76,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = FREQUENT) -
         .groupBy("place.key")
         # Texts that occur again name the same gaps again.
         .agg(F.array_sort(F.collect_set(F.struct("place.position", "ids"))).alias("gaps"))
-        .select("key", F.col("gaps.ids").alias("gaps"))
+        .select("key", F.col("gaps.ids").alias("gaps")),
+        "rare-word-ids",
     )
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,10 +30,10 @@ PRETOKEN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Most words that are sent to every task: some 30 to 50 MB in each Python worker.
-FREQUENT = 1_000_000
+#: Most words that are sent to every task: some 20 to 40 MB in each Python worker.
+FREQUENT = 500_000
 #: Texts that a task handles at once.
-SLICE = 2_000
+SLICE = 1_000
 
 #: Word counts of texts, the codes of their words in order, and the word of each code.
 Coded = tuple[np.ndarray, np.ndarray, pa.Array]
