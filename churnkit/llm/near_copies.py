@@ -29,8 +29,9 @@ from churnkit.sources.tables import read_table
 SHINGLE = 5
 #: Least weighted Jaccard similarity of near-copies.
 SIMILARITY = 0.8
-#: Bands of a signature and coordinates in each: pairs at 0.8 share a band in 99.97 % of cases.
-BANDS, ROWS = 20, 5
+#: Bands of a signature and coordinates in each: texts share a band in 99.9 % of cases at a similarity of 0.8,
+#: but in 15 % at 0.5, so that a common passage does not gather many texts in a band.
+BANDS, ROWS = 40, 8
 #: Comparisons for each text of a band up to which all its pairs are compared at once.
 PAIRS_PER_TEXT = 4
 #: Rounds of comparing the texts of larger bands with one of them before the pairs left are compared.
@@ -144,9 +145,11 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``node`` and ``component`` of every text that is a near-copy of a different text, as text keys (see ``text_key``).
 
     Two texts of a band need no comparison if links already join them.  So the texts of a
-    large band are only compared with one of them at first, with another one in each round.
-    Once few pairs are left that no links join, all of those are compared.  A group of many
-    near-copies thus takes a few comparisons for each text, and no pair is left out.
+    large band are only compared with one of them at first: the one that shares most bands
+    with other texts, as the original does of which the others are copies.  Each round takes
+    another one.  Once few pairs are left that no links join, all of those are compared.  A
+    group of many near-copies thus takes a few comparisons for each text, and no pair is
+    left out.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,8 +160,10 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     signed = docs.select(text_key().alias("key"), "text").mapInArrow(sign, "key string, bands array<long>")
     in_bands = saved(signed.select("key", F.explode("bands").alias("band")).distinct(), "bands")
-    shared = in_bands.groupBy("band").count().where("count > 1").select("band")
-    members = saved(in_bands.join(shared, "band").withColumn("component", F.col("key")), "shared-bands")
+    shared = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = saved(in_bands.join(shared, "band"), "shared-bands")
+    company = members.groupBy("key").agg(F.sum("size").alias("company"))
+    members = members.drop("size").join(company, "key").withColumn("component", F.col("key"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -174,9 +179,10 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     links = components = None
     for turn in range(ROUNDS + 1):
-        groups = members.groupBy("band", "component").count().groupBy("band").agg(
-            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("joined"),
-            F.min_by("component", F.xxhash64("component", F.lit(turn))).alias("first"),
+        groups = members.groupBy("band", "component").agg(
+            F.count("*").alias("count"), F.max(F.struct("company", "key", "component")).alias("first")
+        ).groupBy("band").agg(
+            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("joined"), F.max("first").alias("first")
         )
         # The band's pairs that no links join, against what a look at every pair may take.
         few = (F.col("n") * F.col("n") - F.col("joined")) / 2 <= PAIRS_PER_TEXT * F.col("n")
@@ -186,14 +192,16 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
             break
         b = members.select("band", F.col("key").alias("b"), F.col("component").alias("component_b"))
         every = members.where("all_pairs").join(b, "band").where("key < b and component <> component_b")
-        first = members.where("not all_pairs and key <> first")
-        pairs = every.select(F.col("key").alias("a"), "b").union(first.select(F.col("first").alias("a"), F.col("key").alias("b")))
+        first = members.where("not all_pairs and component <> first.component")
+        pairs = every.select(F.col("key").alias("a"), "b").union(first.select(F.col("first.key").alias("a"), F.col("key").alias("b")))
         found = saved(similar_pairs(pairs.distinct(), cells, similarity), "near-copies")
         links = found if links is None else links.union(found)
         components = saved(connected_components(links), "components")
         members = (
-            members.where("not all_pairs").select("band", "key").join(components.withColumnRenamed("node", "key"), "key", "left")
-            .select("band", "key", F.coalesce("component", "key").alias("component"))
+            members.where("not all_pairs")
+            .select("band", "key", F.when(F.col("key") != F.col("first.key"), F.col("company")).otherwise(-1).alias("company"))
+            .join(components.withColumnRenamed("node", "key"), "key", "left")
+            .select("band", "key", "company", F.coalesce("component", "key").alias("component"))
         )
     if components is None:  # no two texts share a band
         return docs.sparkSession.createDataFrame([], "node string, component string")

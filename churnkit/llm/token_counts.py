@@ -76,6 +76,7 @@ def count_tokens(
         .mapInArrow(measure, "row long, doc_id long, n_bytes long, tokens long, words array<string>"),
         "pretoken-frequencies",
     )
+    known.destroy()
     rare = (
         frequencies.select("row", F.explode("words").alias("word"))
         .groupBy("word").agg(F.collect_list("row").alias("rows"))  # fewer than a frequent word has
