@@ -35,7 +35,7 @@ BANDS, ROWS = 40, 8
 #: Comparisons for each text of a band up to which all its pairs are compared at once.
 PAIRS_PER_TEXT = 4
 #: Rounds of comparing the texts of larger bands with one of them before the pairs left are compared.
-ROUNDS = 4
+ROUNDS = 2
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio
 

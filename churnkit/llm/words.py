@@ -90,7 +90,7 @@ def chunks_of(texts: pa.Array, lower: bool = False) -> Coded:
     texts = texts.fill_null("")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     coded = lists.flatten().dictionary_encode()
-    codes, sizes = coded.indices.to_numpy(), pc.list_value_length(lists).to_numpy()
+    codes, sizes = coded.indices.to_numpy(), pc.list_value_length(lists).to_numpy().astype(np.int64)
     empty = pc.index(coded.dictionary, "").as_py()
     if empty >= 0:  # before white space that a text starts with, or behind that it ends with
         sizes = sums(codes != empty, sizes)
