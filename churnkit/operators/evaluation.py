@@ -148,7 +148,7 @@ def best_f1(cum: DataFrame, groups: Sequence[str], score: str = "score") -> Data
     """The cutoff with the highest F1 per group (ties to the highest cutoff); groups need a positive."""
     p = F.col("cum_pos") / F.col("cum_n")
     r = F.col("cum_pos") / F.col("total_pos")
-    f1 = F.when(p + r != 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
+    f1 = 2 * F.col("cum_pos") / (F.col("cum_n") + F.col("total_pos"))  # one division, so equal F1 values stay equal
     scored = cum.where(F.col("total_pos") > 0).select(
         *groups, F.struct(f1.alias("f1"), F.col(score).alias("threshold"), p.alias("precision"), r.alias("recall"), F.col("cum_n").alias("flagged")).alias("_c")
     )
