@@ -32,10 +32,8 @@ SIMILARITY = 0.8
 #: Bands of a signature and coordinates in each: texts share a band in 99.9 % of cases at a similarity of 0.8,
 #: but in 15 % at 0.5, so that a common passage does not gather many texts in a band.
 BANDS, ROWS = 40, 8
-#: Comparisons for each text of a band up to which all its pairs are compared at once.
-PAIRS_PER_TEXT = 4
-#: Rounds of comparing the texts of larger bands with one of them before the pairs left are compared.
-ROUNDS = 2
+#: Texts of a band up to which all its pairs are compared at once.
+SMALL_BAND = 9
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)  # 2^64 divided by the golden ratio
 
@@ -141,15 +139,51 @@ def similar_pairs(pairs: DataFrame, cells: DataFrame, similarity: float) -> Data
     )
 
 
+def pairs_by_rare_cells(texts: DataFrame, cells: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``texts`` (``key``, ``component``) that may be similar and are in different components.
+
+    With the cells of each text put in one common order, two texts that share most cells share
+    one of the first few.  The order starts with the cells that the fewest texts have, so that
+    texts around a common passage do not meet.  No pair that is similar enough is left out.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 500):
+            parts = [np.frombuffer(x, np.uint32) for x in batch["cells"].to_pylist()]
+            row = pa.array(np.repeat(np.arange(len(parts)), [len(x) for x in parts]))
+            cell = pa.array(np.concatenate(parts).astype(np.int64))
+            yield pa.record_batch({"key": batch["key"].take(row), "component": batch["component"].take(row), "cell": cell})
+
+    single = texts.join(cells, "key").select("key", "component", "cells").mapInArrow(unpack, "key string, component string, cell long")
+    single = saved(single, "single-cells")
+    ordered = single.join(single.groupBy("cell").agg(F.count("*").alias("texts")), "cell").groupBy("key", "component").agg(
+        F.array_sort(F.collect_list(F.struct("texts", "cell"))).alias("cells")
+    )
+    size = F.size("cells")
+    first = F.slice("cells", F.lit(1), (size - F.ceil(similarity * size - 1e-9) + 1).cast("int"))
+    rare = ordered.select("key", "component", size.alias("size"), F.posexplode(first).alias("at", "cell")).where("cell.texts > 1")
+    rare = saved(rare.select("key", "component", "cell.cell", "size", (F.col("size") - F.col("at")).alias("rest")), "rare-cells")
+
+    # Components meet first, so that the many texts of one component are not set against each other.
+    side = lambda name: rare.select("cell", *(F.col(c).alias(f"{c}_{name}") for c in ("key", "component", "size", "rest")))
+    meeting = [rare.select("cell", F.col("component").alias(f"component_{name}")).distinct() for name in "ab"]
+    met = meeting[0].join(meeting[1], "cell").where("component_a < component_b")
+    pairs = met.join(side("a"), ["cell", "component_a"]).join(side("b"), ["cell", "component_b"])
+    # From the first cell that two texts share on, enough must be left to share.
+    needed = (F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-9
+    pairs = pairs.where(F.least("rest_a", "rest_b") >= needed)
+    return pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+
+
 def link_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``node`` and ``component`` of every text that is a near-copy of a different text, as text keys (see ``text_key``).
 
     Two texts of a band need no comparison if links already join them.  So the texts of a
-    large band are only compared with one of them at first: the one that shares most bands
-    with other texts, as the original does of which the others are copies.  Each round takes
-    another one.  Once few pairs are left that no links join, all of those are compared.  A
-    group of many near-copies thus takes a few comparisons for each text, and no pair is
-    left out.
+    large band are first compared with one of them alone: the one that shares most bands with
+    other texts, as the original does of which the others are copies.  Where that does not
+    join the whole band, its texts are compared by their rarest cells (see
+    ``pairs_by_rare_cells``), which leaves no near-copy out.  Neither many copies of one text
+    nor many texts around a common passage thus make a comparison for each pair.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +197,7 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     shared = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = saved(in_bands.join(shared, "band"), "shared-bands")
     company = members.groupBy("key").agg(F.sum("size").alias("company"))
-    members = members.drop("size").join(company, "key").withColumn("component", F.col("key"))
+    members = members.drop("size").join(company, "key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -177,35 +211,23 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     texts = docs.select(text_key().alias("key"), "text").join(candidates, "key", "left_semi").dropDuplicates(["key"])
     cells = saved(texts.mapInArrow(cut, "key string, cells binary"), "cells")
 
-    links = components = None
-    for turn in range(ROUNDS + 1):
-        groups = members.groupBy("band", "component").agg(
-            F.count("*").alias("count"), F.max(F.struct("company", "key", "component")).alias("first")
-        ).groupBy("band").agg(
-            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("joined"), F.max("first").alias("first")
-        )
-        # The band's pairs that no links join, against what a look at every pair may take.
-        few = (F.col("n") * F.col("n") - F.col("joined")) / 2 <= PAIRS_PER_TEXT * F.col("n")
-        bands = groups.where("n * n > joined").select("band", "first", (few | F.lit(turn == ROUNDS)).alias("all_pairs"))
-        members = saved(members.join(bands, "band"), "open-bands")
-        if members.isEmpty():
-            break
-        b = members.select("band", F.col("key").alias("b"), F.col("component").alias("component_b"))
-        every = members.where("all_pairs").join(b, "band").where("key < b and component <> component_b")
-        first = members.where("not all_pairs and component <> first.component")
-        pairs = every.select(F.col("key").alias("a"), "b").union(first.select(F.col("first.key").alias("a"), F.col("key").alias("b")))
-        found = saved(similar_pairs(pairs.distinct(), cells, similarity), "near-copies")
-        links = found if links is None else links.union(found)
-        components = saved(connected_components(links), "components")
-        members = (
-            members.where("not all_pairs")
-            .select("band", "key", F.when(F.col("key") != F.col("first.key"), F.col("company")).otherwise(-1).alias("company"))
-            .join(components.withColumnRenamed("node", "key"), "key", "left")
-            .select("band", "key", "company", F.coalesce("component", "key").alias("component"))
-        )
-    if components is None:  # no two texts share a band
-        return docs.sparkSession.createDataFrame([], "node string, component string")
-    return components
+    bands = members.groupBy("band").agg(F.count("*").alias("n"), F.max(F.struct("company", "key")).alias("best"))
+    members = members.join(bands, "band").select("band", "key", F.col("best.key").alias("first"), (F.col("n") <= SMALL_BAND).alias("small"))
+    members = saved(members, "band-members")
+    every = members.where("small").join(members.select("band", F.col("key").alias("other")), "band").where("key < other")
+    first = members.where("not small and key <> first").withColumnRenamed("first", "other")
+    pairs = every.select("key", "other").union(first.select("key", "other"))
+    pairs = pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    components = saved(connected_components(similar_pairs(pairs, cells, similarity)), "components")
+
+    large = members.where("not small").join(components.withColumnRenamed("node", "key"), "key", "left")
+    large = large.select("band", "key", F.coalesce("component", "key").alias("component"))
+    apart = large.groupBy("band").agg((F.min("component") != F.max("component")).alias("apart")).where("apart")
+    left = saved(large.join(apart, "band", "left_semi").select("key", "component").distinct(), "open-texts")
+    if left.isEmpty():
+        return components
+    found = similar_pairs(pairs_by_rare_cells(left, cells, similarity), cells, similarity)
+    return saved(connected_components(components.toDF("a", "b").union(found)), "components")
 
 
 def text_key():
