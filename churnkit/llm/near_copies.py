@@ -164,15 +164,21 @@ def pairs_by_rare_cells(texts: DataFrame, cells: DataFrame, similarity: float) -
     rare = ordered.select("key", "component", size.alias("size"), F.posexplode(first).alias("at", "cell")).where("cell.texts > 1")
     rare = saved(rare.select("key", "component", "cell.cell", "size", (F.col("size") - F.col("at")).alias("rest")), "rare-cells")
 
+    # Of two texts the smaller one, a, shares even more of its cells, so one of still fewer first ones.
+    # Similar texts have similar sizes: the larger one's is in the same step of sizes or the next.
+    step = F.floor(F.log("size") / F.log(F.lit(1 / similarity + 1e-9)))
+    larger = rare.withColumn("step", step)
+    smaller = larger.where(F.col("rest") >= F.col("size") * (2 * similarity / (1 + similarity)) - 1e-9)
+    smaller = smaller.withColumn("step", F.explode(F.array("step", F.col("step") + 1)))
+    side = lambda rows, name: rows.select("cell", "step", *(F.col(c).alias(f"{c}_{name}") for c in ("key", "component", "size", "rest")))
+    a, b = side(smaller, "a"), side(larger, "b")
     # Components meet first, so that the many texts of one component are not set against each other.
-    side = lambda name: rare.select("cell", *(F.col(c).alias(f"{c}_{name}") for c in ("key", "component", "size", "rest")))
-    meeting = [rare.select("cell", F.col("component").alias(f"component_{name}")).distinct() for name in "ab"]
-    met = meeting[0].join(meeting[1], "cell").where("component_a < component_b")
-    pairs = met.join(side("a"), ["cell", "component_a"]).join(side("b"), ["cell", "component_b"])
+    met = a.select("cell", "step", "component_a").distinct().join(b.select("cell", "step", "component_b").distinct(), ["cell", "step"])
+    pairs = met.where("component_a <> component_b").join(a, ["cell", "step", "component_a"]).join(b, ["cell", "step", "component_b"])
     # From the first cell that two texts share on, enough must be left to share.
     needed = (F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-9
-    pairs = pairs.where(F.least("rest_a", "rest_b") >= needed)
-    return pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    pairs = pairs.where((F.col("size_a") <= F.col("size_b")) & (F.least("rest_a", "rest_b") >= needed))
+    return pairs.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct()
 
 
 def link_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
