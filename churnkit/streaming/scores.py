@@ -1,26 +1,30 @@
 """Score deliveries as a stream: current scores, daily flag counts, outreach alerts.
 
-Deliveries arrive in received_at order, some up to 30 days after they were
-scored and some twice.  Event time is scored_at.
+Deliveries arrive in received_at order, some weeks after they were scored and
+some twice.  None is too late to count.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnkit.functions.exact import utc_date
 from churnkit.operators.scores import is_valid_delivery
-from churnkit.streaming.sinks import latest_per_key, read_batches, write_batch
+from churnkit.streaming.sinks import batch_path, latest_per_key, read_batches, write_batch
 
 CURRENT = "current_scores"
 INVALID = "invalid_deliveries"
 DAILY = "daily_flag_counts"
+DAILY_EVENTS = "daily_flag_events"
+EVENT_COLUMNS = ["scorer", "CustomerId", "kind", "day"]
+EVENT_SCHEMA = "scorer string, CustomerId bigint, kind string, day date"
 ALERTS = "alert_state"
 FLAG_CUTOFF = 0.3
-#: How long after scoring a delivery may still arrive (30 days, plus a day of margin).
-LATENESS = "31 days"
 
 
 def _sink(out_dir: str, table: str):
@@ -72,23 +76,29 @@ def start_daily_flags(deliveries: DataFrame, out_dir: str, checkpoint: str, trig
     """Count distinct customers scored and flagged per scorer and UTC day of scoring.
 
     Each valid delivery yields a 'scored' event and, at 0.3 or above, a
-    'flagged' event.  Events are deduplicated per (scorer, day, customer, kind)
-    with state kept for the lateness window, so each batch writes only counts of
-    events never seen before; the final counts are their sums.
+    'flagged' event.  Each batch keeps those that no earlier batch stored, and
+    writes their counts; the final counts are the sums.  Stored events are
+    partitioned by day, and a batch reads only the days it touches, so a delivery
+    may be late by any time without state that grows in memory.
     """
-    day_us = 86_400_000_000
-    day_ts = F.timestamp_micros((F.floor(F.unix_micros(F.col("scored_at")) / day_us) * day_us).cast("long"))
     kinds = F.array(F.lit("scored"), F.when(F.col("score") >= FLAG_CUTOFF, F.lit("flagged")))
     events = (
         deliveries.where(is_valid_delivery())
-        .select("scorer", "CustomerId", day_ts.alias("day_ts"), F.explode(kinds).alias("kind"))
+        .select("scorer", "CustomerId", F.explode(kinds).alias("kind"), utc_date(F.col("scored_at")).alias("day"))
         .where(F.col("kind").isNotNull())
-        .withWatermark("day_ts", LATENESS)
-        .dropDuplicates(["scorer", "day_ts", "CustomerId", "kind"])
     )
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df.groupBy("scorer", "day_ts", "kind").count(), out_dir, DAILY, batch_id)
+        days = [row["day"] for row in df.select("day").distinct().collect()]  # calendar days, so few
+        stored = read_batches(df.sparkSession, out_dir, DAILY_EVENTS, EVENT_SCHEMA)
+        # A batch that is run again does not see what it stored before.
+        seen = stored.where((F.col("batch") < batch_id) & F.col("day").isin(days)).select(*(F.col(c).alias(f"_{c}") for c in EVENT_COLUMNS))
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EVENT_COLUMNS))
+        new = df.distinct().join(seen, same, "left_anti")
+        path = batch_path(out_dir, DAILY_EVENTS, batch_id)
+        new.write.mode("overwrite").partitionBy("day").parquet(path)
+        written = read_batches(df.sparkSession, out_dir, DAILY_EVENTS, EVENT_SCHEMA).where(F.col("batch") == batch_id)
+        write_batch(written.groupBy("scorer", "day", "kind").count(), out_dir, DAILY, batch_id)
 
     return (
         events.writeStream.foreachBatch(sink)
@@ -100,7 +110,7 @@ def start_daily_flags(deliveries: DataFrame, out_dir: str, checkpoint: str, trig
 
 def daily_flags_result(spark: SparkSession, out_dir: str) -> DataFrame:
     counts = read_batches(spark, out_dir, DAILY)
-    return counts.groupBy("scorer", utc_date(F.col("day_ts")).alias("day")).agg(
+    return counts.groupBy("scorer", "day").agg(
         F.sum(F.when(F.col("kind") == "scored", F.col("count")).otherwise(0)).cast("long").alias("customers_scored"),
         F.sum(F.when(F.col("kind") == "flagged", F.col("count")).otherwise(0)).cast("long").alias("customers_flagged"),
     )

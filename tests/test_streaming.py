@@ -63,3 +63,21 @@ def test_daily_flags_count_distinct_customers(spark, sf0001, tmp_path):
         F.countDistinct(F.when(F.col("score") >= 0.3, F.col("CustomerId"))).alias("customers_flagged"),
     )
     assert same_rows(stream_scores.daily_flags_result(spark, out), want)
+
+
+def test_daily_flags_count_deliveries_however_late(spark, tmp_path):
+    schema = "scorer string, CustomerId bigint, score double, scored_at timestamp"
+    day = lambda text: F.lit(text).cast("timestamp")
+    rows = spark.createDataFrame([("a", 1, 0.5), ("a", 2, 0.1)], "scorer string, CustomerId bigint, score double")
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def deliver(df, scored_at):
+        df.withColumn("scored_at", day(scored_at)).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing)
+        stream_scores.start_daily_flags(stream, out, ck).awaitTermination()
+
+    deliver(rows.where("CustomerId = 1"), "2024-01-05 12:00:00")
+    deliver(rows.where("CustomerId = 1"), "2024-06-01 12:00:00")
+    deliver(rows, "2024-01-05 13:00:00")  # five months late, and one customer again
+    found = {(str(r["day"]), r["customers_scored"], r["customers_flagged"]) for r in stream_scores.daily_flags_result(spark, out).collect()}
+    assert found == {("2024-01-05", 2, 1), ("2024-06-01", 1, 1)}
