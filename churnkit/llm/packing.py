@@ -36,6 +36,8 @@ REMEMBERED = 500_000
 END_ID = 2
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+#: Chunks of text whose ids a Python worker remembers before it starts anew: some 100 MB.
+REMEMBERED = 500_000
 
 
 class ChunkIds(dict):
@@ -59,6 +61,8 @@ class ChunkIds(dict):
         marked = pc.replace_substring_regex(texts.fill_null(""), r"(\pL)([.,;:!?]+)(\s|$)", r"\1 \2\3")
         sizes, codes, chunks = chunks_of(marked)
         chunks = chunks.to_pylist()
+        if len(self) > REMEMBERED:
+            self.clear()
         self._learn([chunk for chunk in chunks if chunk not in self])
         known = list(map(self.__getitem__, chunks))
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
@@ -81,7 +85,7 @@ class ChunkIds(dict):
 
 @cache
 def chunk_ids(model: str) -> ChunkIds:
-    """The chunks that this Python worker has met, in whichever task."""
+    """The ids of chunks that this Python worker has met lately, in whichever task."""
     return ChunkIds(model)
 
 
