@@ -10,6 +10,7 @@ reports, as classification reports conventionally do.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,13 +122,14 @@ def cumulative_counts(counts: DataFrame, groups: Sequence[str], score: str = "sc
     return cum.join(totals, on=list(groups), how="inner")
 
 
-def pr_points(cum: DataFrame, groups: Sequence[str], score: str = "score") -> DataFrame:
-    """Precision and recall at every distinct score (no end point)."""
+def pr_points(cum: DataFrame, groups: Sequence[str], score: str = "score", keep: Sequence[str] = ()) -> DataFrame:
+    """Precision and recall at every distinct score (no end point), with the ``keep`` columns of ``cum``."""
     return cum.select(
         *groups,
         F.col(score).alias("threshold"),
         (F.col("cum_pos") / F.col("cum_n")).alias("precision"),
         F.when(F.col("total_pos") != 0, F.col("cum_pos") / F.col("total_pos")).alias("recall"),
+        *keep,
     )
 
 
@@ -164,10 +166,13 @@ def best_f1(cum: DataFrame, groups: Sequence[str], score: str = "score") -> Data
 
 
 def cost_optimal(cum: DataFrame, groups: Sequence[str], miss_cost: float, alarm_cost: float, score: str = "score") -> DataFrame:
-    """The cutoff with the lowest miss/alarm cost per group (ties to the highest cutoff)."""
+    """The cutoff with the lowest miss/alarm cost per group (ties to the highest cutoff).
+
+    Costs are compared as exact decimals, so scaling both unit costs keeps the cutoff.
+    """
     missed = F.col("total_pos") - F.col("cum_pos")
     alarms = F.col("cum_n") - F.col("cum_pos")
-    cost = F.lit(float(miss_cost)) * missed + F.lit(float(alarm_cost)) * alarms
+    cost = F.lit(Decimal(str(miss_cost))) * missed + F.lit(Decimal(str(alarm_cost))) * alarms
     scored = cum.select(
         *groups,
         F.struct(
@@ -176,7 +181,7 @@ def cost_optimal(cum: DataFrame, groups: Sequence[str], miss_cost: float, alarm_
             missed.cast("long").alias("missed"),
             alarms.cast("long").alias("false_alarms"),
             F.col("cum_n").cast("long").alias("flagged"),
-            cost.alias("total_cost"),
+            cost.cast("double").alias("total_cost"),
         ).alias("_c"),
     )
     best = scored.groupBy(*groups).agg(F.max("_c").alias("_b"))

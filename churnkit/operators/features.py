@@ -51,11 +51,6 @@ def model_rows(kept: DataFrame) -> DataFrame:
     return kept.where(model_row_filter())
 
 
-def null_feature_rows(kept: DataFrame) -> DataFrame:
-    """Loaded rows quarantined from modelling because a feature or the label is null."""
-    return kept.where(~model_row_filter()).withColumn("reason", F.lit("null_feature"))
-
-
 def select_features(rows: DataFrame) -> DataFrame:
     return rows.select(KEY, *RAW_FEATURES, LABEL)
 
@@ -91,31 +86,31 @@ def assign_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SP
     """Add ``split`` ('test' or 'train') to rows with a unique non-null key.
 
     Rows are ordered by the hex MD5 of ``'<seed>:<key>'``, then key; the first
-    ``ceil(test_share * n)`` are test.  The order is cut into hash-prefix buckets:
-    bucket counts (at most 16^4 rows) give each bucket's offset, buckets wholly
-    before or after the cut are assigned directly, and only the one bucket that
-    straddles the cut is ranked.  No step depends on partitioning.
+    ``ceil(test_share * n)`` are test.  Counts per hash prefix (at most 16^4 rows) tell which
+    prefix holds the last test row; only the rows of that prefix are ranked to find it, and
+    every row is then labelled by one comparison.  No step depends on partitioning.
     """
-    keyed = rows.withColumn("_h", split_hash(seed)).withColumn("_b", F.substring("_h", 1, SPLIT_PREFIX))
-    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    keys = rows.select(KEY, split_hash(seed).alias("_h")).withColumn("_b", F.substring("_h", 1, SPLIT_PREFIX))
     whole = Window.partitionBy()
-    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    # Windows over the bucket table: one row per non-empty bucket, at most 16^4.
-    buckets = counts.select(
+    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Windows over the prefix counts: one row per prefix in use, at most 16^4.
+    counts = keys.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")).select(
         "_b",
-        "_n",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        (F.sum("_n").over(upto) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(upto).alias("_upto"),
         # Decimal arithmetic keeps ceil(0.2 * 15) at 3, where doubles give 4.
         F.ceil(F.sum("_n").over(whole) * F.lit(Decimal(str(test_share)))).cast("long").alias("_m"),
     )
-    staged = keyed.join(F.broadcast(buckets), on="_b", how="inner")
-    clear = staged.where((F.col("_off") + F.col("_n") <= F.col("_m")) | (F.col("_off") >= F.col("_m"))).withColumn(
-        "split", F.when(F.col("_off") < F.col("_m"), "test").otherwise("train")
+    cut = counts.where((F.col("_before") < F.col("_m")) & (F.col("_m") <= F.col("_upto")))
+    place = F.row_number().over(Window.partitionBy("_b").orderBy("_h", KEY))
+    last_test_row = (
+        keys.join(F.broadcast(cut), on="_b", how="inner")
+        .withColumn("_place", place)
+        .where(F.col("_place") == F.col("_m") - F.col("_before"))
+        .select(F.struct("_h", KEY))
     )
-    edge = staged.where((F.col("_off") < F.col("_m")) & (F.col("_off") + F.col("_n") > F.col("_m")))
-    pos = F.row_number().over(Window.partitionBy("_b").orderBy("_h", KEY))
-    edge = edge.withColumn("split", F.when(F.col("_off") + pos <= F.col("_m"), "test").otherwise("train"))
-    return clear.unionByName(edge).drop("_h", "_b", "_n", "_off", "_m")
+    is_test = F.struct(split_hash(seed).alias("_h"), F.col(KEY)) <= last_test_row.scalar()
+    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
 def split_shapes(split: DataFrame) -> DataFrame:

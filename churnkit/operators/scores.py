@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.exact import utc_month
 
 SCORE_COLUMNS = ["scorer", "CustomerId", "score_id", "score", "label", "scored_at", "received_at"]
+#: More than the distance between any two 64-bit ids.
+ID_SPAN = Decimal(2**64)
 
 
 def is_valid_delivery() -> F.Column:
@@ -30,16 +34,18 @@ def latest_scores(deliveries: DataFrame) -> DataFrame:
     """One row per (scorer, CustomerId): the valid delivery with the greatest scored_at,
     ties by the greatest score_id.
 
-    A ``max`` over a struct ordered (scored_at, score_id, ...) is a plain hash
-    aggregate with a map-side partial, so a customer with many deliveries does
+    Both are packed into one decimal to order by.  With values of fixed width only, Spark
+    takes a hash aggregate with a map-side partial, so a customer with many deliveries does
     not gather them in one place, and the answer does not depend on arrival order.
     """
-    best = F.max(F.struct("scored_at", "score_id", "score", "label", "received_at")).alias("_best")
+    micros = F.unix_micros("scored_at").cast("decimal(19,0)")
+    order = micros * F.lit(ID_SPAN) + F.col("score_id").cast("decimal(19,0)")
+    values = ["score_id", "score", "label", "scored_at", "received_at"]
     return (
         valid_deliveries(deliveries)
+        .withColumn("_order", order)
         .groupBy("scorer", "CustomerId")
-        .agg(best)
-        .select("scorer", "CustomerId", *[F.col("_best." + c).alias(c) for c in ("score_id", "score", "label", "scored_at", "received_at")])
+        .agg(*[F.max_by(c, "_order").alias(c) for c in values])
     )
 
 

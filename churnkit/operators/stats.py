@@ -32,23 +32,22 @@ def group_summaries(rows: DataFrame, measures: Sequence[str] = MEASURES, by: Seq
     """Count, mean and sample deviation of each measure for outcome 0 and 1, per ``by`` group.
 
     Counts are of non-null values.  Rows with a null outcome join no side but
-    still make their ``by`` group exist.
+    still make their ``by`` group exist.  Without ``by``, every measure has a row, also when
+    there are no rows to test.
     """
-    by = list(by)
-    long = rows.select(
-        *by,
-        F.col(label).alias("_g"),
-        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("_v")) for m in measures])),
-    )
-    aggs = []
-    for side in (0, 1):
-        v = F.when(F.col("_g") == side, F.col("_v"))
-        aggs += [
-            F.count(v).alias(f"n{side}"),
-            F.avg(v).alias(f"mean{side}"),
-            F.stddev_samp(v).alias(f"sd{side}"),
-        ]
-    return long.groupBy(*by, "measure").agg(*aggs)
+    sides = []
+    for measure in measures:
+        for side in (0, 1):
+            v = F.when(F.col(label) == side, F.col(measure).cast("double"))
+            sides += [
+                F.count(v).alias(f"{measure}_n{side}"),
+                F.avg(v).alias(f"{measure}_mean{side}"),
+                F.stddev_samp(v).alias(f"{measure}_sd{side}"),
+            ]
+    entries = [
+        F.struct(F.lit(m).alias("measure"), *[F.col(f"{m}_{c}").alias(c) for c in SUMMARY_COLUMNS]) for m in measures
+    ]
+    return rows.groupBy(*by).agg(*sides).select(*by, F.inline(F.array(*entries)))
 
 
 def welch_ttest(rows: DataFrame, measures: Sequence[str] = MEASURES, by: Sequence[str] = (), label: str = LABEL) -> DataFrame:

@@ -10,11 +10,12 @@ from churnkit.sources import customers
 from churnkit.sources.tables import new_output_dir, read_table
 
 CUSTOMERS = "bank_customers"
+SEGMENTS = ["Gender", "Geography", "IsActiveMember", "NumOfProducts"]
 
 
-def customer_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The customer export with copies collapsed: one row per RowNumber."""
-    return customers.distinct_rows(customers.conform(read_table(spark, root, CUSTOMERS)))
+def customer_rows(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The customer export with copies collapsed: one row per RowNumber, with all or the named columns."""
+    return customers.distinct_rows(customers.conform(read_table(spark, root, CUSTOMERS)), columns)
 
 
 def customer_table_load(spark: SparkSession, root: str) -> DataFrame:
@@ -45,11 +46,11 @@ def churn_overall(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_by_gender(spark: SparkSession, root: str) -> DataFrame:
-    return segments.churn_rate(customer_rows(spark, root), ["Gender"])
+    return segments.churn_rate(customer_rows(spark, root, "Gender", "Exited"), ["Gender"])
 
 
 def churn_by_geography(spark: SparkSession, root: str) -> DataFrame:
-    return segments.churn_rate(customer_rows(spark, root), ["Geography"])
+    return segments.churn_rate(customer_rows(spark, root, "Geography", "Exited"), ["Geography"])
 
 
 def churn_by_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -90,22 +91,22 @@ def credit_score_moments(spark: SparkSession, root: str) -> DataFrame:
 def segment_rate_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Rate ratios of the analysis's two comparisons: activity against active
     members and country against France."""
-    rows = customer_rows(spark, root)
+    rows = customer_rows(spark, root, "IsActiveMember", "Geography", "Exited")
     return segments.segment_rate_ratio(rows, "IsActiveMember", 1).unionByName(
         segments.segment_rate_ratio(rows, "Geography", "France")
     )
 
 
 def segment_rates_all(spark: SparkSession, root: str) -> DataFrame:
-    return segments.segment_rates(customer_rows(spark, root))
+    return segments.segment_rates(customer_rows(spark, root, *SEGMENTS, "Exited"))
 
 
 def churn_rate_cube(spark: SparkSession, root: str) -> DataFrame:
-    return segments.churn_rate_cube(customer_rows(spark, root))
+    return segments.churn_rate_cube(customer_rows(spark, root, *SEGMENTS, "Exited"))
 
 
 def churn_analysis_report(spark: SparkSession, root: str) -> DataFrame:
-    return segments.churn_analysis_report(customer_rows(spark, root))
+    return segments.churn_analysis_report(customer_rows(spark, root, *SEGMENTS, "Balance", "CreditScore", "Exited"))
 
 
 def class_counts(spark: SparkSession, root: str) -> DataFrame:

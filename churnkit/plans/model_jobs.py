@@ -12,13 +12,15 @@ import hashlib
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from churnkit.operators import evaluation as ev
 from churnkit.operators import features as fx
 from churnkit.operators import models
 from churnkit.plans.customer_jobs import CUSTOMERS
 from churnkit.sources import customers
-from churnkit.sources.tables import read_table, storage_root
+from churnkit.sources.snapshots import read_parquet_or_none
+from churnkit.sources.tables import new_output_dir, read_table, storage_root
 
 _LOADED: dict[str, object] = {}
 
@@ -36,8 +38,21 @@ def split_rows(spark: SparkSession, root: str) -> DataFrame:
     return fx.assign_split(model_rows(spark, root))
 
 
+def write_model_rows(kept: DataFrame, out_dir: str) -> DataFrame:
+    """Write the loaded rows once, by ``status``; return the model rows as written.
+
+    ``status=model`` holds the rows that models can use, ``status=null_feature`` the quarantine
+    of those that lack a feature or the label.
+    """
+    status = F.when(fx.model_row_filter(), "model").otherwise("null_feature")
+    kept.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
+    schema = StructType([*kept.schema.fields, StructField("status", StringType())])
+    return kept.sparkSession.read.schema(schema).parquet(out_dir).where(F.col("status") == "model")
+
+
 def select_features(spark: SparkSession, root: str) -> DataFrame:
-    return fx.select_features(model_rows(spark, root))
+    """The key, features and label of the model rows; rows lacking one are quarantined."""
+    return fx.select_features(write_model_rows(kept_rows(spark, root), new_output_dir(spark, "select_features")))
 
 
 def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +67,13 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     return split_rows(spark, root).select(fx.KEY, "split")
 
 
+def preview_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The first five encoded training rows in the order of the split, without their outcome."""
+    train = split_rows(spark, root).where(F.col("split") == "train")
+    first = train.orderBy(fx.split_hash(), fx.KEY).limit(5)
+    return fx.encode(first).select(fx.KEY, *fx.ENCODED_FEATURES)
+
+
 def split_shapes(spark: SparkSession, root: str) -> DataFrame:
     return fx.split_shapes(split_rows(spark, root))
 
@@ -77,25 +99,33 @@ def _fingerprint(rows: DataFrame, weight_col: str | None) -> str:
     return f"{n}-{h}"
 
 
-def _cached_fit(spark: SparkSession, kind: str, train: DataFrame, weight_col: str | None, fit, loader):
-    key = hashlib.sha1(f"{kind}|{weight_col}|{_fingerprint(train, weight_col)}".encode()).hexdigest()[:20]
-    path = f"{storage_root(spark)}/models/{kind}-{key}"
-    if path in _LOADED:
-        return _LOADED[path]
-    try:
-        model = loader.load(path)
-    except Exception:
-        model = fit(train)
-        model.write().overwrite().save(path)
-    _LOADED[path] = model
-    return model
+def saved_fit(estimator, train: DataFrame, folder: str, loader, layout=lambda rows: rows):
+    """The model that ``estimator`` fits on ``train``, loaded from ``folder`` where it was saved before.
+
+    Models are told apart by all settings of the estimator and by the training rows.
+    """
+    settings = sorted((param.name, str(value)) for param, value in estimator.extractParamMap().items())
+    weight_col = estimator.getWeightCol() if estimator.isSet("weightCol") else None
+    key = hashlib.sha1(f"{settings}|{_fingerprint(train, weight_col)}".encode()).hexdigest()[:20]
+    path = f"{folder}/{type(estimator).__name__}-{key}"
+    if path not in _LOADED:
+        if read_parquet_or_none(train.sparkSession, f"{path}/saved") is None:
+            estimator.fit(layout(train)).write().overwrite().save(f"{path}/model")
+            # Written last, so a model is only loaded once it is complete.
+            train.sparkSession.createDataFrame(settings, "name string, value string").write.mode("overwrite").parquet(f"{path}/saved")
+        _LOADED[path] = loader.load(f"{path}/model")
+    return _LOADED[path]
+
+
+def _models_folder(spark: SparkSession) -> str:
+    return f"{storage_root(spark)}/models"
 
 
 def trained_logistic(spark: SparkSession, root: str, weighted: bool = True) -> LogisticRegressionModel:
     train = models.assemble(weighted_training_rows(spark, root)).persist()
     try:
-        wc = "weight" if weighted else None
-        return _cached_fit(spark, "logistic", train, wc, lambda t: models.fit_logistic(t, wc), LogisticRegressionModel)
+        estimator = models.logistic(train, "weight" if weighted else None)
+        return saved_fit(estimator, train, _models_folder(spark), LogisticRegressionModel)
     finally:
         train.unpersist()
 
@@ -103,7 +133,7 @@ def trained_logistic(spark: SparkSession, root: str, weighted: bool = True) -> L
 def trained_forest(spark: SparkSession, root: str) -> RandomForestClassificationModel:
     train = models.assemble(weighted_training_rows(spark, root)).persist()
     try:
-        return _cached_fit(spark, "forest", train, "weight", lambda t: models.fit_forest(t, "weight"), RandomForestClassificationModel)
+        return saved_fit(models.forest(), train, _models_folder(spark), RandomForestClassificationModel, models.forest_layout)
     finally:
         train.unpersist()
 

@@ -108,9 +108,7 @@ def pr_by_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def precision_at_recall(spark: SparkSession, root: str) -> DataFrame:
     cum = ev.cumulative_counts(_scorer_counts(spark, root), SCORER)
-    return ev.precision_at_recall(ev.pr_points(cum, SCORER).join(
-        cum.select("scorer", F.col("score").alias("threshold"), "cum_pos", "total_pos"), on=["scorer", "threshold"]
-    ), SCORER)
+    return ev.precision_at_recall(ev.pr_points(cum, SCORER, keep=["cum_pos", "total_pos"]), SCORER)
 
 
 def roc_auc_by_scorer(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +166,10 @@ def threshold_flag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_delivery_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return scores.dedup_deliveries(deliveries(spark, root))
+    """Write the deliveries, each once however often it was sent, and return them as written."""
+    out = new_output_dir(spark, "score_delivery_dedup")
+    scores.dedup_deliveries(deliveries(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def delivery_lateness_profile(spark: SparkSession, root: str) -> DataFrame:

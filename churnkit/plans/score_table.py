@@ -1,13 +1,13 @@
 """The current-score table, upserted from batches of score deliveries.
 
-The table lives in a folder of numbered snapshots with a manifest naming the
-current snapshot and the received_at up to which deliveries were applied.  Each
-run applies the deliveries received after that point in received_at batches;
-a batch is merged by keeping, per (scorer, CustomerId), the delivery with the
+The table lives in a folder of numbered snapshots with a manifest that names the
+current snapshot and the days of receipt applied so far.  For each day the manifest
+keeps a digest of the deliveries applied.  A run applies the days whose deliveries differ
+from that digest, oldest first, so a delivery that turns up later under an old or an
+equal ``received_at`` is applied too, and a day applied before a stop is not repeated.
+A batch is merged by keeping, per (scorer, CustomerId), the delivery with the
 greatest (scored_at, score_id), which does not depend on batch sizes, arrival
-order or replays.  A manifest version is committed only after its snapshot is written,
-so a stop at any point leaves the last complete batch in place and a rerun
-continues from it.
+order or replays.  A manifest version is committed only after its snapshot is written.
 """
 
 from __future__ import annotations
@@ -21,48 +21,59 @@ from churnkit.operators.scores import SCORE_COLUMNS, invalid_deliveries, latest_
 from churnkit.sources.snapshots import read_manifest, snapshot_name, write_manifest
 
 SCORE_SCHEMA = "scorer string, CustomerId bigint, score_id bigint, score double, label int, scored_at timestamp, received_at timestamp"
+INVALID = "_invalid"
+
+
+def received_day() -> F.Column:
+    """Day of receipt, counted from 1970 in UTC."""
+    return F.floor(F.unix_micros(F.col("received_at")) / F.lit(86_400_000_000)).cast("int")
 
 
 def create_score_table(spark: SparkSession, table_dir: str) -> None:
     spark.createDataFrame([], SCORE_SCHEMA).write.mode("overwrite").parquet(os.path.join(table_dir, snapshot_name(0)))
-    write_manifest(spark, table_dir, {"version": 0, "snapshot": snapshot_name(0), "applied_through_us": None})
+    write_manifest(spark, table_dir, {"version": 0, "snapshot": snapshot_name(0), "days": {}})
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(table_dir, read_manifest(spark, table_dir)["snapshot"]))
 
 
+def day_digests(deliveries: DataFrame) -> dict[int, str]:
+    """Per day of receipt, the number of deliveries and the sum of their hashes."""
+    content = F.xxhash64(*SCORE_COLUMNS).cast("decimal(38,0)")
+    days = deliveries.groupBy(received_day().alias("day")).agg(F.count(F.lit(1)).alias("n"), F.sum(content).alias("h"))
+    return {row.day: f"{row.n}:{row.h}" for row in days.collect()}
+
+
 def upsert_deliveries(spark: SparkSession, table_dir: str, deliveries: DataFrame, batch_days: int | None = None) -> DataFrame:
-    """Apply deliveries received after the table's progress point, batch by batch.
+    """Apply the days of ``deliveries`` that the table has not seen, or has seen otherwise.
 
-    With ``batch_days`` set, deliveries are applied in consecutive received_at
-    windows of that many days; otherwise all new deliveries form one batch.
+    With ``batch_days`` set, they are applied in consecutive batches of that many
+    days; otherwise they form one batch.
     """
     manifest = read_manifest(spark, table_dir)
-    rx = F.unix_micros(F.col("received_at"))
-    done = manifest["applied_through_us"]
-    pending = deliveries if done is None else deliveries.where(rx > F.lit(done))
-    bounds = pending.agg(F.min(rx), F.max(rx)).first()
-    if bounds[0] is None:
-        return current_table(spark, table_dir)
-    lo, hi = bounds
-    step = (batch_days * 86_400_000_000) if batch_days else (hi - lo + 1)
-    start = lo
-    while start <= hi:
-        end = min(start + step - 1, hi)
-        batch = pending.where((rx >= F.lit(start)) & (rx <= F.lit(end)))
-        manifest = _apply_batch(spark, table_dir, manifest, batch, end)
-        start = end + 1
+    pending = {day: d for day, d in day_digests(deliveries).items() if manifest["days"].get(str(day)) != d}
+    batches: dict[int, list[int]] = {}
+    for day in sorted(pending):
+        batches.setdefault(day // batch_days if batch_days else 0, []).append(day)
+    for days in batches.values():
+        batch = deliveries.where(received_day().isin(days))
+        manifest = _apply_batch(spark, table_dir, manifest, batch, {str(day): pending[day] for day in days})
     return current_table(spark, table_dir)
 
 
-def _apply_batch(spark: SparkSession, table_dir: str, manifest: dict, batch: DataFrame, through_us: int) -> dict:
+def _apply_batch(spark: SparkSession, table_dir: str, manifest: dict, batch: DataFrame, days: dict[str, str]) -> dict:
     version = manifest["version"] + 1
     snapshot = snapshot_name(version)
     current = spark.read.parquet(os.path.join(table_dir, manifest["snapshot"]))
-    invalid_deliveries(batch).write.mode("overwrite").parquet(os.path.join(table_dir, "_invalid", f"through={through_us}"))
+    invalid_deliveries(batch).write.mode("overwrite").parquet(os.path.join(table_dir, INVALID, f"version={version}"))
     merged = latest_scores(current.select(*SCORE_COLUMNS).unionByName(batch.select(*SCORE_COLUMNS)))
     merged.write.mode("overwrite").parquet(os.path.join(table_dir, snapshot))
-    manifest = {"version": version, "snapshot": snapshot, "applied_through_us": through_us}
+    manifest = {"version": version, "snapshot": snapshot, "days": manifest["days"] | days}
     write_manifest(spark, table_dir, manifest)
     return manifest
+
+
+def quarantined_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Deliveries that were never applied, with the reason, each once however often its day was applied."""
+    return spark.read.parquet(os.path.join(table_dir, INVALID)).drop("version").distinct()

@@ -8,6 +8,8 @@ rows that cannot be keyed or break the declared text widths.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,11 +46,14 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CUSTOMER_SCHEMA.fields])
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One row per ``RowNumber``: copies of a row collapse into one.
 
-    Copies are equal in every column, so any representative is the row.
+    Copies are equal in every column, so any representative is the row.  With ``columns``
+    named, only those are read and kept beside ``RowNumber``; text among them then needs no sort.
     """
+    if columns:
+        return df.select("RowNumber", *columns).distinct()
     return df.dropDuplicates(["RowNumber"])
 
 

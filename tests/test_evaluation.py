@@ -167,3 +167,18 @@ def test_rank_by_score_desc_matches_sorting_with_heavy_ties(spark):
         for i, r in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1])), start=1):
             want[(g, r[1])] = i
     assert got == want
+
+
+def test_scaled_costs_keep_the_cutoff(spark):
+    # At both scores the cost is 5: one missed churner, or five needless calls.
+    cum = spark.createDataFrame([("s", 1.0, 1, 1, 6 + 1, 2), ("s", 0.5, 7, 2, 7, 2)], "scorer string, score double, cum_n long, cum_pos long, total_n long, total_pos long")
+    for scale in (1.0, 0.01, 0.1):
+        assert ev.cost_optimal(cum, ["scorer"], 5 * scale, scale).first().threshold == 1.0
+
+
+def test_measures_without_rows_still_have_a_test_row(spark):
+    from churnkit.operators import stats
+
+    rows = spark.createDataFrame([], "Exited int, Age int, Tenure int")
+    tested = stats.welch_ttest(rows, ["Age", "Tenure"]).collect()
+    assert [(r.measure, r.n0, r.n1, r.p_value) for r in tested] == [("Age", 0, 0, None), ("Tenure", 0, 0, None)]

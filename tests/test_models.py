@@ -63,3 +63,40 @@ def test_forest_importances_rank_all_features(spark, sf0001):
     assert [r.rank_no for r in rows] == list(range(1, len(ENCODED_FEATURES) + 1))
     assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
     assert all(a.importance >= b.importance for a, b in zip(rows, rows[1:]))
+
+
+def test_saved_models_are_told_apart_by_settings(spark, tmp_path):
+    from pyspark.ml.classification import RandomForestClassificationModel
+
+    from churnkit.operators import features, models
+    from churnkit.plans.model_jobs import saved_fit
+
+    columns = {name: (F.col("id") % (i + 2)).cast("long") for i, name in enumerate(features.ENCODED_FEATURES)}
+    rows = spark.range(60).select(F.col("id").alias("CustomerId"), *[c.alias(n) for n, c in columns.items()],
+                                  (F.col("id") % 2).cast("int").alias("Exited"), F.lit(1.0).alias("weight"))
+    train = models.assemble(rows)
+    fits = [saved_fit(models.forest(trees=2, depth=depth), train, str(tmp_path), RandomForestClassificationModel) for depth in (1, 3, 1)]
+    assert [fit.getMaxDepth() for fit in fits] == [1, 3, 1]
+    assert len(list(tmp_path.iterdir())) == 2
+
+
+def test_select_features_quarantines_rows_with_nulls(spark, sf001, tmp_path):
+    from churnkit.plans import model_jobs
+
+    kept = model_jobs.kept_rows(spark, sf001)
+    model = model_jobs.write_model_rows(kept, str(tmp_path / "rows"))
+    rest = spark.read.parquet(str(tmp_path / "rows")).where(F.col("status") == "null_feature")
+    assert model.count() + rest.count() == kept.count() and rest.count() > 0
+    assert model.select(*kept.columns).exceptAll(model_jobs.fx.model_rows(kept)).isEmpty()
+
+
+def test_preview_starts_after_the_last_test_row(spark, sf0001):
+    import hashlib
+    import math
+
+    from churnkit.plans import model_jobs
+
+    keys = [r.CustomerId for r in model_jobs.model_rows(spark, sf0001).select("CustomerId").collect()]
+    order = sorted(keys, key=lambda k: (hashlib.md5(f"42:{k}".encode()).hexdigest(), k))
+    n_test = math.ceil(len(keys) / 5)
+    assert [r.CustomerId for r in model_jobs.preview_training_rows(spark, sf0001).collect()] == order[n_test:n_test + 5]

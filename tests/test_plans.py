@@ -52,3 +52,9 @@ def test_dashboard_panels_agree_with_the_panel_jobs(spark, sf0001):
     assert flagged["flagged"] == outreach_jobs.high_risk_list(spark, sf0001).count()
     geo = {r["Geography"]: r["churn_rate_pct"] for r in outreach_jobs.holdout_churn_by_geography(spark, sf0001).collect()}
     assert {k[1]: v for k, v in got.items() if k[0] == "churn_by_geography"} == geo
+
+
+def test_base_steps_need_no_sort(spark, sf0001):
+    for job in (score_jobs.accuracy, customer_jobs.churn_by_gender):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import scores
 from churnkit.plans import score_jobs
-from churnkit.plans.score_table import create_score_table, upsert_deliveries
+from churnkit.plans.score_table import create_score_table, quarantined_deliveries, upsert_deliveries
+from churnkit.sources.snapshots import read_manifest
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +59,30 @@ def test_upsert_in_batches_equals_one_pass(spark, deliveries, tmp_path):
     # A rerun over everything continues after the recorded progress point.
     result = upsert_deliveries(spark, table, deliveries, batch_days=200)
     assert result.exceptAll(one).count() == 0 and one.exceptAll(result).count() == 0
+
+
+def test_upsert_takes_deliveries_received_before_or_at_the_last_one(spark, tmp_path):
+    # Made-up deliveries.
+    def rows(*values):
+        times = "2025-01-{:02d} 10:00:00"
+        data = [(i, "s", c, p, None, times.format(scored), times.format(received)) for i, c, p, scored, received in values]
+        frame = spark.createDataFrame(data, "score_id long, scorer string, CustomerId long, score double, label int, a string, b string")
+        return frame.withColumns({"scored_at": F.to_timestamp("a"), "received_at": F.to_timestamp("b")}).drop("a", "b")
+
+    table = str(tmp_path / "scores")
+    create_score_table(spark, table)
+    first = [(1, 10, 0.1, 5, 9), (2, None, 0.2, 5, 9)]
+    upsert_deliveries(spark, table, rows(*first))
+    equal, older = (3, 11, 0.3, 6, 9), (4, 12, 0.4, 2, 3)
+    result = upsert_deliveries(spark, table, rows(*first, equal, older))
+    assert {r.CustomerId: r.score for r in result.collect()} == {10: 0.1, 11: 0.3, 12: 0.4}
+    versions = read_manifest(spark, table)["version"]
+    upsert_deliveries(spark, table, rows(*first, equal, older))
+    assert read_manifest(spark, table)["version"] == versions
+    assert [(r.score_id, r.reason) for r in quarantined_deliveries(spark, table).collect()] == [(2, "null_customer")]
+
+
+def test_deduplicated_deliveries_are_written(spark, sf001, deliveries):
+    written = score_jobs.score_delivery_dedup(spark, sf001)
+    assert all("score_delivery_dedup" in file for file in written.inputFiles())
+    assert written.agg(F.sum("copies")).first()[0] == deliveries.count()
