@@ -81,7 +81,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], frequent: int = FREQUENT) -
     )
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(level=6).compress
+        compress = zstandard.ZstdCompressor(level=3).compress
         for batch in slices(batches):
             packed = [compress((text or "").encode()) for text in batch["text"].to_pylist()]
             yield pa.record_batch({

@@ -13,7 +13,7 @@ of all words in order, and the word of each code.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,6 +34,8 @@ PRETOKEN = (
 FREQUENT = 500_000
 #: Texts that a task handles at once.
 SLICE = 1_000
+#: Bytes of text beyond which it takes fewer of them.
+SLICE_BYTES = 8_000_000
 
 #: Word counts of texts, the codes of their words in order, and the word of each code.
 Coded = tuple[np.ndarray, np.ndarray, pa.Array]
@@ -60,28 +62,39 @@ def pretokens_of(texts: pa.Array, specials: tuple[str, ...] = ()) -> Coded:
     texts = texts.fill_null("")
     lists = pc.split_pattern(texts, " ")
     coded = lists.flatten().dictionary_encode()
-    chunks, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+    chunks, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
     starts = np.cumsum(sizes) - sizes
-    edge = np.fromiter((not c or c[0].isspace() or c[-1].isspace() for c in chunks), np.int64, len(chunks))
+    inner = pc.and_(pc.equal(pc.utf8_trim_whitespace(chunks), chunks), pc.not_equal(chunks, ""))
+    edge = ~inner.to_numpy(zero_copy_only=False)
     whole = (sums(edge[codes], sizes) > 0) & (sizes > 1)
     cut = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")").split if specials else lambda text: [text]
     for special in specials:
         whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
-    parts = [[] if at_edge else _chunk_pretokens(chunk) for chunk, at_edge in zip(chunks, edge.tolist(), strict=True)]
-    for row, (start, as_one) in enumerate(zip(starts.tolist(), whole.tolist(), strict=True)):
+
+    # Most chunks are plain words, which stay in Arrow; the others are matched here.
+    plain = pc.ascii_is_alpha(chunks).to_numpy(zero_copy_only=False)
+    others = chunks.filter(pa.array(~plain)).to_pylist()
+    parts = [[] if at_edge else _chunk_pretokens(chunk) for chunk, at_edge in zip(others, edge[~plain].tolist(), strict=True)]
+    firsts = chunks.take(pa.array(codes[starts])).to_pylist()
+    for row, (first, as_one) in enumerate(zip(firsts, whole.tolist(), strict=True)):
         if as_one:
             pieces = enumerate(cut(texts[row].as_py()))
             parts.append([word for k, piece in pieces for word in ([piece] if k % 2 else _pretokens(piece))])
         else:  # there is no space before the first chunk
-            parts.append(_pretokens(chunks[codes[start]]))
-        codes[start] = len(parts) - 1
+            parts.append(_pretokens(first))
+    codes[starts] = len(chunks) + np.arange(len(texts))
     kept = np.repeat(~whole, sizes)
     kept[starts] = True
     codes, sizes = codes[kept], np.where(whole, 1, sizes)
-    words = pa.array(chain.from_iterable(parts), pa.string()).dictionary_encode()
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    flat = gathered(words.indices.to_numpy(), (np.cumsum(lengths) - lengths)[codes], lengths[codes])
+
+    spaced = pc.binary_join_element_wise(" ", chunks.filter(pa.array(plain)), "")
+    words = pa.concat_arrays([spaced, pa.array(chain.from_iterable(parts), pa.string())]).dictionary_encode()
+    order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain), len(chunks) + np.arange(len(texts))])
+    counts = np.concatenate([np.ones(len(spaced), np.int64), np.fromiter(map(len, parts), np.int64, len(parts))])
+    lengths, begins = np.empty_like(counts), np.empty_like(counts)
+    lengths[order], begins[order] = counts, np.cumsum(counts) - counts
+    flat = gathered(words.indices.to_numpy(), begins[codes], lengths[codes])
     return sums(lengths[codes], sizes), flat, words.dictionary
 
 
@@ -110,10 +123,13 @@ def gathered(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into smaller ones, to hold less at once."""
+    """Cut Arrow batches into smaller ones, to hold less at once: ``rows`` rows, or fewer where texts are long."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        texts = [c for c in batch.columns if pa.types.is_string(c.type) or pa.types.is_binary(c.type)]
+        held = sum((pc.binary_length(c).fill_null(0).to_numpy().cumsum(dtype=np.int64) for c in texts), np.zeros(batch.num_rows, np.int64))
+        bounds = {*range(0, batch.num_rows, rows), *(np.flatnonzero(np.diff(held // SLICE_BYTES)) + 1).tolist()}
+        for start, end in pairwise([*sorted(bounds), batch.num_rows]):
+            yield batch.slice(start, end - start)
         pa.default_memory_pool().release_unused()
 
 
