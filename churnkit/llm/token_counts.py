@@ -45,6 +45,7 @@ def count_tokens(
     split = partial(pretokens_of, specials=tuple(token["content"] for token in json.loads(model)["added_tokens"]))
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread would keep memory
         tokenizer = Tokenizer.from_str(model)
         for batch in batches:
             encoded = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
