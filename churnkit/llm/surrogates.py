@@ -37,12 +37,12 @@ ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0
 CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{3,4}(?!\d)"
 OTHER = [
     r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
-    r"\b(?:ghp_|gho_|sk-|sk_|pk_)[A-Za-z0-9_]{16,255}+",
+    r"\b(?:ghp_|gho_|sk-|sk_|pk_)[A-Za-z0-9_]{16,}+",
     r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",  # bank accounts
     r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",  # phone numbers
     r"(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",  # social security numbers
-    rf"\b{SECRET}[^\s\"',;]{{6,255}}+",
+    rf"\b{SECRET}[^\s\"',;]{{6,}}+",
     rf"\b(?:{WOMEN}|{MEN})\p{{Lu}}\p{{Ll}}{{1,30}}+(?: \p{{Lu}}\p{{Ll}}{{1,30}}+)?+",
 ]
 #: All that is replaced.
