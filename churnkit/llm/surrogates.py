@@ -8,7 +8,8 @@ woman's or man's title gets a woman's or man's name.
 
 A surrogate follows from the entity and a secret key alone, so an entity has the same one
 wherever it occurs.  All distinct entities are checked together: where several would share a
-surrogate, or one would equal a real entity, others are made until none does.
+surrogate, or one would equal a real entity, others are made until none does.  After a few
+turns they get longer, so that short entities do not run out of surrogates.
 """
 
 from __future__ import annotations
@@ -55,6 +56,8 @@ GIVEN_NAMES = {
     (True, False): ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"],
     (False, False): ["Антон", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"],
 }
+#: Turns in which surrogates are as long as what they stand for. Each later turn adds a character.
+SAME_LENGTH = 3
 #: Characters that replace one another. Letters outside them become Latin ones of the same case.
 ALPHABETS = ["0123456789", "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"]
 LATIN_LOWER, LATIN_UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -79,16 +82,20 @@ def reshaped(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), another), "")
 
 
-def surrogate(context: Column, value: Column, seed: Column) -> Column:
-    """The surrogate of an entity for a seed, by the entity's kind."""
-    other = reshaped(value, seed)
+def surrogate(context: Column, value: Column, turn: Column, seed: Column) -> Column:
+    """The surrogate of an entity for a turn and its seed, by the entity's kind."""
+    def longer(text: Column) -> Column:
+        last = F.regexp_extract(text, r"[\pL\pN]?\z", 0)
+        return F.concat(text, F.repeat(F.when(last == "", "a").otherwise(last), F.greatest(turn - SAME_LENGTH + 1, F.lit(0))))
+
+    other = reshaped(longer(value), seed)
     octets = [F.pmod(F.xxhash64(seed, F.lit(k)), F.lit(223 if k == 0 else 256)) + (1 if k == 0 else 0) for k in range(4)]
     # A card number keeps its first digit, and its last one makes it as valid as it was.
     digits = lambda text: F.transform(F.split(F.regexp_replace(text, r"\D", ""), ""), lambda d: d.cast("int"))
     card = F.concat(F.substr(value, F.lit(1), F.lit(1)), F.substr(other, F.lit(2), F.length(value) - 2))
     last = F.pmod(check_sum(digits(value)) - check_sum(digits(F.concat(card, F.lit("0")))), F.lit(10))
     # A mail address keeps its top-level domain.
-    mail = F.concat(reshaped(F.regexp_extract(value, r"(?s)\A(.*)\.", 1), seed), F.regexp_extract(value, r"\.[^.]*\z", 0))
+    mail = F.concat(reshaped(longer(F.regexp_extract(value, r"(?s)\A(.*)\.", 1)), seed), F.regexp_extract(value, r"\.[^.]*\z", 0))
     given = F.lit("")
     for (woman, latin), names in GIVEN_NAMES.items():
         title, script = context.rlike(rf"\A{WOMEN if woman else MEN}"), value.rlike(r"\A\p{IsLatin}")
@@ -119,7 +126,8 @@ def assign_surrogates(found: DataFrame, secret: str) -> DataFrame:
     entities = matches.groupBy("value").agg(F.min("context").alias("context")).withColumn("turn", F.lit(0))
     while True:
         seed = F.sha2(F.concat_ws("\n", F.lit(secret), F.col("turn"), "value"), 256)
-        entities = saved(entities.select("value", "context", "turn", surrogate(F.col("context"), F.col("value"), seed).alias("surrogate")), "surrogates")
+        new = surrogate(F.col("context"), F.col("value"), F.col("turn"), seed)
+        entities = saved(entities.select("value", "context", "turn", new.alias("surrogate")), "surrogates")
         # The first entity with a surrogate keeps it, unless there is a real entity like it.
         owner = entities.groupBy("surrogate").agg(F.min("value").alias("owner"), F.count("*").alias("n"))
         real = entities.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
