@@ -1,10 +1,12 @@
 """Replacing personal data in texts by surrogates that keep a text useful.
 
 Found are mail addresses, phone numbers, payment card and account numbers, network
-addresses, access keys, passwords and tokens, and names behind a title.  A surrogate keeps
+addresses, access keys, passwords and tokens, and names behind a title.  The words of these
+names are also replaced where they stand without a title in the same text.  A surrogate keeps
 the form of what it stands for: digits stay digits, letters stay letters of their script and
 case, marks stay where they are, card numbers stay valid or invalid, and a name behind a
-woman's or man's title gets a woman's or man's name.
+woman's or man's title gets a woman's or man's name.  Given names and surnames have surrogates
+of their own, so that the mentions of a person still belong together.
 
 A surrogate follows from the entity and a secret key alone, so an entity has the same one
 wherever it occurs.  All distinct entities are checked together: where several would share a
@@ -31,7 +33,7 @@ MEN = r"(?:Mr|Herr|Monsieur|Señor|Sr|Г-н)\.?+ "
 #: Words before secrets.
 SECRET = r"(?i:password|passwd|pwd|token|secret|api_?key)\s{0,2}[=:]\s{0,2}[\"']?"
 #: What is part of a match but not of the entity.
-CONTEXT = rf"\A(?:{SECRET}|{WOMEN}|{MEN})"
+CONTEXT = rf"\A{SECRET}"
 
 MAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
@@ -44,10 +46,13 @@ OTHER = [
     r"(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
     r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",  # social security numbers
     rf"\b{SECRET}[^\s\"',;]{{6,}}+",
-    rf"\b(?:{WOMEN}|{MEN})\p{{Lu}}\p{{Ll}}{{1,30}}+(?: \p{{Lu}}\p{{Ll}}{{1,30}}+)?+",
 ]
-#: All that is replaced.
+#: All that is replaced besides names.
 ENTITY = "|".join([MAIL, ADDRESS, CARD, *OTHER])
+#: A title and the one or two words of a name behind it.
+NAME = rf"\b(?:{WOMEN}|{MEN})\p{{Lu}}\p{{Ll}}++(?: \p{{Lu}}\p{{Ll}}++)?+"
+#: Kinds of the words of names. A word that a text has in several kinds counts as the first of them.
+MAN, WOMAN, SURNAME = "given name, man", "given name, woman", "surname"
 
 #: Given names by sex and script.
 GIVEN_NAMES = {
@@ -82,7 +87,25 @@ def reshaped(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), another), "")
 
 
-def surrogate(context: Column, value: Column, turn: Column, seed: Column) -> Column:
+def name_words(text: Column) -> Column:
+    """``match`` and ``kind`` of each word of the names behind titles."""
+    def words(name: Column) -> Column:
+        parts = F.split(F.regexp_replace(name, rf"\A(?:{WOMEN}|{MEN})", ""), " ")
+        given = F.when(name.rlike(rf"\A{WOMEN}"), WOMAN).otherwise(MAN)
+        kind = lambda k: F.when(k < F.size(parts) - 1, given).otherwise(SURNAME)
+        return F.transform(parts, lambda word, k: F.struct(word.alias("match"), kind(k).alias("kind")))
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NAME), F.lit(0)), words))
+
+
+def entity_pattern(text: Column) -> Column:
+    """The pattern of all that is replaced in a text, with the words of its names."""
+    words = F.array_distinct(name_words(text)["match"])
+    named = F.concat(F.lit(rf"{ENTITY}|(?<!\pL)(?=\p{{Lu}})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{Ll})"))
+    return F.when(F.size(words) > 0, named).otherwise(F.lit(ENTITY))
+
+
+def surrogate(kind: Column, value: Column, turn: Column, seed: Column) -> Column:
     """The surrogate of an entity for a turn and its seed, by the entity's kind."""
     def longer(text: Column) -> Column:
         last = F.regexp_extract(text, r"[\pL\pN]?\z", 0)
@@ -98,48 +121,50 @@ def surrogate(context: Column, value: Column, turn: Column, seed: Column) -> Col
     mail = F.concat(reshaped(longer(F.regexp_extract(value, r"(?s)\A(.*)\.", 1)), seed), F.regexp_extract(value, r"\.[^.]*\z", 0))
     given = F.lit("")
     for (woman, latin), names in GIVEN_NAMES.items():
-        title, script = context.rlike(rf"\A{WOMEN if woman else MEN}"), value.rlike(r"\A\p{IsLatin}")
+        script = value.rlike(r"\A\p{IsLatin}")
         name = F.element_at(F.array(*map(F.lit, names)), (F.pmod(F.xxhash64(seed), F.lit(len(names))) + 1).cast("int"))
-        given = F.when(title & (script if latin else ~script), name).otherwise(given)
-    named = F.when(value.contains(" "), F.concat(given, F.regexp_extract(other, r" .*", 0))).otherwise(other)
+        given = F.when((kind == (WOMAN if woman else MAN)) & (script if latin else ~script), name).otherwise(given)
+    # Given names that are taken get a second part.
+    given = F.when((given != "") & (turn > 0), F.concat(given, F.lit("-"), other)).otherwise(given)
     return (
         F.when(value.rlike(rf"\A{MAIL}\z"), mail)
         .when(value.rlike(rf"\A{ADDRESS}\z"), F.concat_ws(".", *(octet.cast("string") for octet in octets)))
         .when(value.rlike(rf"\A{CARD}\z"), F.concat(card, last.cast("string")))
         .when(value.rlike(r"\A\+"), F.concat(F.regexp_extract(value, r"\A\+\d{1,3}", 0), F.regexp_replace(other, r"\A\+\d{1,3}", "")))
         .when(value.rlike(r"\A(?:AKIA|ASIA|gh[po]_|[sp]k[-_])"), F.concat(F.substr(value, F.lit(1), F.lit(3)), F.substr(other, F.lit(4))))
-        .when(given != "", named)
+        .when(given != "", given)
         .otherwise(other)
     )
 
 
 def assign_surrogates(found: DataFrame, secret: str) -> DataFrame:
-    """``match`` and its ``replacement`` for every distinct ``match`` of the entity pattern.
+    """``match``, ``kind`` and the ``replacement`` for every distinct ``match`` and ``kind``.
 
     Entities get a surrogate that is neither another entity's nor itself a real entity.
     """
     context = F.regexp_extract("match", CONTEXT, 0)
-    matches = found.select("match").distinct().select(
-        "match", context.alias("context"), F.substr("match", F.length(context) + 1).alias("value")
+    matches = found.select("match", "kind").distinct().select(
+        "match", "kind", context.alias("context"), F.substr("match", F.length(context) + 1).alias("value")
     )
     matches = saved(matches, "matches")
-    entities = matches.groupBy("value").agg(F.min("context").alias("context")).withColumn("turn", F.lit(0))
+    entities = matches.select("value", "kind").distinct().withColumn("turn", F.lit(0))
+    entity = F.struct("value", "kind")
     while True:
         seed = F.sha2(F.concat_ws("\n", F.lit(secret), F.col("turn"), "value"), 256)
-        new = surrogate(F.col("context"), F.col("value"), F.col("turn"), seed)
-        entities = saved(entities.select("value", "context", "turn", new.alias("surrogate")), "surrogates")
+        new = surrogate(F.col("kind"), F.col("value"), F.col("turn"), seed)
+        entities = saved(entities.select("value", "kind", "turn", new.alias("surrogate")), "surrogates")
         # The first entity with a surrogate keeps it, unless there is a real entity like it.
-        owner = entities.groupBy("surrogate").agg(F.min("value").alias("owner"), F.count("*").alias("n"))
-        real = entities.select(F.col("value").alias("surrogate"), F.lit(True).alias("real"))
+        owner = entities.groupBy("surrogate").agg(F.min(entity).alias("owner"), F.count("*").alias("n"))
+        real = entities.select(F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
         clashes = owner.join(real, "surrogate", "left").where("n > 1 or real")
         if clashes.isEmpty():
             break
-        again = (F.col("owner") != F.col("value")) | F.col("real")
+        again = (F.col("owner") != entity) | F.col("real")
         entities = entities.join(clashes, "surrogate", "left").select(
-            "value", "context", (F.col("turn") + F.coalesce(again, F.lit(False)).cast("int")).alias("turn")
+            "value", "kind", (F.col("turn") + F.coalesce(again, F.lit(False)).cast("int")).alias("turn")
         )
-    return matches.join(entities.select("value", "surrogate"), "value").select(
-        "match", F.concat("context", "surrogate").alias("replacement")
+    return matches.join(entities.select("value", "kind", "surrogate"), ["value", "kind"]).select(
+        "match", "kind", F.concat("context", "surrogate").alias("replacement")
     )
 
 
@@ -151,19 +176,23 @@ def replace_private_data(docs: DataFrame, secret: str) -> DataFrame:
     surrogates.  An empty table gives an empty result.
     """
     key = F.md5("text")
+    others = F.transform(
+        F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), lambda match: F.struct(match.alias("match"), F.lit("").alias("kind"))
+    )
     found = saved(
-        docs.select(key.alias("_key"), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("matches"))
-        .where(F.size("matches") > 0).select("_key", F.explode("matches").alias("match")).distinct(),
+        docs.select(key.alias("_key"), F.explode(F.concat(others, name_words(F.col("text")))).alias("found"))
+        .groupBy("_key", F.col("found.match").alias("match")).agg(F.min("found.kind").alias("kind")),
         "entities",
     )
     replacements = (
-        found.join(assign_surrogates(found, secret), "match")
+        found.join(assign_surrogates(found, secret), ["match", "kind"])
         .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("match", "replacement"))).alias("_replacements"))
     )
     # What stands between the matches, each piece followed by the replacement of the match behind it.
-    matches = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
+    pattern = entity_pattern(F.col("text"))
+    matches = F.regexp_extract_all("text", pattern, F.lit(0))
     behind = F.transform(matches, lambda match: F.element_at("_replacements", match))
-    pieces = F.zip_with(F.split("text", ENTITY, -1), behind, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
+    pieces = F.zip_with(F.split("text", pattern, -1), behind, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
     text = F.when(F.col("_replacements").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
     joined = docs.withColumn("_key", key).join(replacements, "_key", "left")
     return joined.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))
