@@ -128,7 +128,7 @@ def split_shapes(split: DataFrame) -> DataFrame:
 
 
 def balanced_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
-    """Add ``weight`` = n_train / (classes x n_class), so each class weighs n_train / classes.
+    """Add ``weight`` = n_train / (2 x n_class), so both classes weigh n_train / 2.
 
     Class counts come from the training rows only; the count table has one row
     per label value.
@@ -137,7 +137,7 @@ def balanced_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
     whole = Window.partitionBy()
     classes = counts.select(
         label,
-        (F.sum("_nc").over(whole) / (F.count(F.lit(1)).over(whole) * F.col("_nc"))).alias("weight"),
+        (F.sum("_nc").over(whole) / (2 * F.col("_nc"))).alias("weight"),
     )
     return train.join(F.broadcast(classes), on=label, how="inner")
 

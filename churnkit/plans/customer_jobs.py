@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.operators import profile, segments
+from churnkit.operators import cleaning, effects, profile, segments
 from churnkit.sources import customers
 from churnkit.sources.tables import new_output_dir, read_table
 
@@ -34,6 +34,24 @@ def customer_table_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rows").where(F.col("status") == "kept").select(*customers.CUSTOMER_COLUMNS)
 
 
+def customer_table_clean(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the loaded customer table; write it and a log of every changed value."""
+    out = new_output_dir(spark, "customer_table_clean")
+    cleaned = cleaning.clean(customers.kept_customers(read_table(spark, root, CUSTOMERS)))
+    cleaned.write.parquet(f"{out}/rows")
+    written = spark.read.schema(cleaned.schema).parquet(f"{out}/rows")
+    cleaning.change_log(written).write.parquet(f"{out}/changes")
+    return written.drop("changes")
+
+
+def churn_driver_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Rank all customer features by how strongly they relate to churn."""
+    numbers = ["CreditScore", "Age", "Tenure", "Balance", "EstimatedSalary"]
+    categories = ["Geography", "Gender", "NumOfProducts", "HasCrCard", "IsActiveMember"]
+    rows = customer_rows(spark, root, *numbers, *categories, customers.LABEL)
+    return effects.driver_effects(rows, numbers, categories)
+
+
 def customer_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quarantine written by ``customer_table_load`` into ``table_dir``."""
     return spark.read.parquet(f"{table_dir}/rows").where(F.col("status") == "rejected").select(

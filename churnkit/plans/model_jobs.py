@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from churnkit.operators import evaluation as ev
 from churnkit.operators import features as fx
 from churnkit.operators import models
+from churnkit.operators.logistic import LogisticModel, fit_logistic
 from churnkit.plans.customer_jobs import CUSTOMERS
 from churnkit.sources import customers
 from churnkit.sources.snapshots import read_parquet_or_none
@@ -121,13 +122,20 @@ def _models_folder(spark: SparkSession) -> str:
     return f"{storage_root(spark)}/models"
 
 
-def trained_logistic(spark: SparkSession, root: str, weighted: bool = True) -> LogisticRegressionModel:
-    train = models.assemble(weighted_training_rows(spark, root)).persist()
+def trained_logistic(spark: SparkSession, root: str, weighted: bool = True) -> LogisticModel:
+    """The logistic regression on the training rows, read back where it was saved before."""
+    weight_col = "weight" if weighted else None
+    train = weighted_training_rows(spark, root).persist()
     try:
-        estimator = models.logistic(train, "weight" if weighted else None)
-        return saved_fit(estimator, train, _models_folder(spark), LogisticRegressionModel)
+        path = f"{_models_folder(spark)}/LogisticModel-{_fingerprint(train, weight_col)}-{weight_col}"
+        saved = read_parquet_or_none(spark, path)
+        if saved is None:
+            models.coefficients(spark, fit_logistic(train, weight_col)).write.mode("overwrite").parquet(path)
+            saved = spark.read.parquet(path)
     finally:
         train.unpersist()
+    values = {row.feature: row.coefficient for row in saved.collect()}
+    return LogisticModel(tuple(fx.ENCODED_FEATURES), tuple(values[f] for f in fx.ENCODED_FEATURES), values["intercept"])
 
 
 def trained_forest(spark: SparkSession, root: str) -> RandomForestClassificationModel:
@@ -218,6 +226,6 @@ def churn_scoring_batch(spark: SparkSession, root: str) -> DataFrame:
     scored = models.score(trained_forest(spark, root), pending, keep=[fx.KEY]).select(
         fx.KEY, "probability", (F.col("probability") >= 0.3).cast("int").alias("flag")
     )
-    path = f"{storage_root(spark)}/churn_scoring_batch/{hashlib.sha1(root.encode()).hexdigest()[:12]}"
-    scored.write.mode("overwrite").parquet(path)
+    path = new_output_dir(spark, "churn_scoring_batch")
+    scored.write.parquet(path)
     return spark.read.parquet(path)

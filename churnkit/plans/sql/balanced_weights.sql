@@ -17,5 +17,5 @@ split AS (SELECT *, CASE WHEN pos <= ceil(n / 5) THEN 'test' ELSE 'train' END AS
 train AS (SELECT * FROM split WHERE split = 'train'),
 classes AS (SELECT Exited, count(*) AS nc FROM train GROUP BY Exited)
 SELECT t.CustomerId, t.Exited,
-       CAST((SELECT count(*) FROM train) AS DOUBLE) / ((SELECT count(*) FROM classes) * c.nc) AS weight
+       CAST((SELECT count(*) FROM train) AS DOUBLE) / (2 * c.nc) AS weight
 FROM train t JOIN classes c ON t.Exited = c.Exited

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import models
 from churnkit.operators.features import ENCODED_FEATURES
+from churnkit.operators.logistic import fit_logistic
 
 
 def newton_logistic(x, y, w, c=1.0, iters=60):
@@ -32,13 +33,33 @@ def test_logistic_matches_newton_solve(spark):
     w = np.where(y == 1, n / (2 * y.sum()), n / (2 * (n - y.sum())))
     rows = [(i, *map(int, x[i]), int(y[i]), float(w[i])) for i in range(n)]
     schema = "CustomerId long, " + ", ".join(f"{c} long" for c in ENCODED_FEATURES) + ", Exited int, weight double"
-    df = models.assemble(spark.createDataFrame(rows, schema))
-    model = models.fit_logistic(df, "weight")
+    model = fit_logistic(spark.createDataFrame(rows, schema), "weight")
     want = newton_logistic(x, y, w)
-    got = np.append(model.coefficients.toArray(), model.intercept)
+    got = np.append(model.coefficients, model.intercept)
     # Compare on the scale of each feature's effect.
     scale = np.append(x.std(axis=0), 1.0)
-    assert np.max(np.abs((got - want) * scale)) < 1e-4
+    assert np.max(np.abs((got - want) * scale)) < 1e-6
+
+
+def test_logistic_is_optimal_on_customer_rows(spark, sf001):
+    """At the optimum the slope of the penalised loss is 0 in every direction."""
+    from churnkit.plans import model_jobs
+
+    train = model_jobs.weighted_training_rows(spark, sf001).toPandas()
+    model = model_jobs.trained_logistic(spark, sf001)
+    x, y, w = train[ENCODED_FEATURES].to_numpy(float), train["Exited"].to_numpy(), train["weight"].to_numpy()
+    beta = np.array(model.coefficients)
+    off = w * (1 / (1 + np.exp(-(x @ beta + model.intercept))) - y)
+    slope = np.append((x.T @ off + beta) / x.std(axis=0), off.sum())
+    assert np.abs(slope).max() < 1e-6 * len(x)
+    assert model == model_jobs.trained_logistic(spark, sf001)  # read back
+
+
+def test_logistic_without_both_outcomes(spark):
+    schema = ", ".join(f"{c} long" for c in ENCODED_FEATURES) + ", Exited int, weight double"
+    rows = [(*range(k, k + 11), 1, 0.5) for k in range(5)]
+    assert fit_logistic(spark.createDataFrame(rows, schema)).intercept == np.inf
+    assert fit_logistic(spark.createDataFrame([], schema)).intercept == 0.0
 
 
 def test_forest_is_repeatable_under_any_layout(spark, sf0001):
