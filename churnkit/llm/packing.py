@@ -47,6 +47,7 @@ class ChunkIds(dict):
 
     def __init__(self, model: str) -> None:
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread would keep memory
         self._tokenizer = Tokenizer.from_str(model)
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -56,7 +57,8 @@ class ChunkIds(dict):
         """The number of ids of each text, and all ids; null texts have none."""
         if len(self) >= REMEMBERED:
             self.clear()
-        marked = pc.replace_substring_regex(texts.fill_null(""), r"(\pL)([.,;:!?]+)(\s|$)", r"\1 \2\3")
+        # Marks behind a word are tokens of their own, but for those behind İ: in lower case it ends with a mark itself.
+        marked = pc.replace_substring_regex(texts.fill_null(""), r"([^\PLİ])([.,;:!?]+)(\s|$)", r"\1 \2\3")
         sizes, codes, chunks = chunks_of(marked)
         chunks = chunks.to_pylist()
         self._learn([chunk for chunk in chunks if chunk not in self])

@@ -21,7 +21,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.words import saved
+from churnkit.llm.words import saved, unused_name
 from churnkit.sources.tables import read_table
 
 #: Environment variable that holds the secret key of the surrogates.
@@ -176,25 +176,28 @@ def replace_private_data(docs: DataFrame, secret: str) -> DataFrame:
     surrogates.  An empty table gives an empty result.
     """
     key = F.md5("text")
-    others = F.transform(
-        F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)), lambda match: F.struct(match.alias("match"), F.lit("").alias("kind"))
-    )
+    of_text, new = unused_name(docs, "key"), unused_name(docs, "replacements")
+    # Entities are found by the pattern that later cuts the text, so that each match has a surrogate.
+    pattern = entity_pattern(F.col("text"))
+    matches = F.regexp_extract_all("text", pattern, F.lit(0))
+    names = name_words(F.col("text"))
+    others = F.transform(F.array_except(matches, names["match"]), lambda match: F.struct(match.alias("match"), F.lit("").alias("kind")))
     found = saved(
-        docs.select(key.alias("_key"), F.explode(F.concat(others, name_words(F.col("text")))).alias("found"))
-        .groupBy("_key", F.col("found.match").alias("match")).agg(F.min("found.kind").alias("kind")),
+        docs.select(key.alias(of_text), F.explode(F.concat(others, names)).alias("found"))
+        .groupBy(of_text, F.col("found.match").alias("match")).agg(F.min("found.kind").alias("kind")),
         "entities",
     )
-    replacements = (
+    # Written before the join below, so that Spark can split the rows of a text with many copies.
+    replacements = saved(
         found.join(assign_surrogates(found, secret), ["match", "kind"])
-        .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("match", "replacement"))).alias("_replacements"))
+        .groupBy(of_text).agg(F.map_from_entries(F.collect_list(F.struct("match", "replacement"))).alias(new)),
+        "replacements",
     )
     # What stands between the matches, each piece followed by the replacement of the match behind it.
-    pattern = entity_pattern(F.col("text"))
-    matches = F.regexp_extract_all("text", pattern, F.lit(0))
-    behind = F.transform(matches, lambda match: F.element_at("_replacements", match))
-    pieces = F.zip_with(F.split("text", pattern, -1), behind, lambda piece, new: F.concat(piece, F.coalesce(new, F.lit(""))))
-    text = F.when(F.col("_replacements").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
-    joined = docs.withColumn("_key", key).join(replacements, "_key", "left")
+    behind = F.transform(matches, lambda match: F.coalesce(F.element_at(new, match), match))
+    pieces = F.zip_with(F.split("text", pattern, -1), behind, lambda piece, match: F.concat(piece, F.coalesce(match, F.lit(""))))
+    text = F.when(F.col(new).isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
+    joined = docs.withColumn(of_text, key).join(replacements, of_text, "left")
     return joined.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns))
 
 

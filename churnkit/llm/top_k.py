@@ -29,18 +29,19 @@ BINS = 256
 QUERY_BLOCK = 4_096
 #: Candidates that a task scores at once.
 CANDIDATE_BLOCK = 1_024
-#: Greatest size of an integer component, so that scores of up to 4,096 components fit a long.
-LARGEST = 2**25
+#: Greatest size of a component and of a score. What lies beyond counts as this.
+LARGEST = 2**61
 
 
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``v``, the components times ``scale`` rounded down, of the vectors that can be scored.
 
-    Left out are null ids and vectors, and vectors with a null, non-finite or out-of-range
-    component.  Of several vectors with one id the smallest in array order counts.
+    Left out are null ids and vectors, and vectors with a null or non-finite component.  Of
+    several vectors with one id the smallest in array order counts.
     """
-    v = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < LARGEST / scale))
+    end = F.lit(float(LARGEST))
+    v = F.transform("embedding", lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, end), -end)))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
     return (
         vectors.where(F.col("vec_id").isNotNull() & F.coalesce(usable, F.lit(False)))
         .select(F.col("vec_id").cast("long"), v.alias("v"))
@@ -61,10 +62,21 @@ def as_matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Inner products of integer vectors, one row per query, exact."""
-    if np.abs(queries).max(initial=0) * np.abs(candidates).max(initial=0) * queries.shape[1] < 2**53:
+    """Inner products of integer vectors, one row per query, exact up to ``LARGEST``."""
+    size = lambda vectors: np.abs(vectors).max(axis=1, initial=0)
+    own, other, width = size(queries), size(candidates), queries.shape[1]
+    largest = own.max(initial=0) * other.max(initial=0) * width
+    if largest < 2**53:
         return (queries @ candidates.T).astype(np.int64)
-    return queries.astype(np.int64) @ candidates.astype(np.int64).T
+    found = queries.astype(np.int64) @ candidates.astype(np.int64).T
+    if largest >= LARGEST:  # some may not fit: those vectors are scored by integers of any size
+        exact = lambda q, c: np.clip(q.astype(np.int64).astype(object) @ c.astype(np.int64).astype(object).T, -LARGEST, LARGEST).astype(np.int64)
+        wide, far = other * own.max() * width >= LARGEST, own * other.max() * width >= LARGEST
+        if wide.sum() * len(queries) <= far.sum() * len(candidates):
+            found[:, wide] = exact(queries, candidates[wide])
+        else:
+            found[far] = exact(queries[far], candidates)
+    return found
 
 
 def _scored(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray) -> Iterator[tuple]:
@@ -82,7 +94,7 @@ def search_block(candidates: DataFrame, ids: np.ndarray, queries: np.ndarray, k:
     n = len(ids)
     # No score is greater than the sum of a query's components times the largest component of all.
     largest = candidates.agg(F.max(F.aggregate("v", F.lit(0).cast("long"), lambda a, x: F.greatest(a, F.abs(x))))).first()[0]
-    reach = int(np.abs(queries).sum(axis=1).max(initial=0)) * int(largest or 0)
+    reach = min(LARGEST, int(np.abs(queries).sum(axis=1).max(initial=0)) * int(largest or 0))
     low, span = np.full(n, -reach, np.int64), 2 * reach + 1
     width = -(-span // BINS)
     above = np.zeros(n, np.int64)  # candidates that score beyond the range in question

@@ -140,6 +140,13 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one that no column of ``df`` has."""
+    while name.lower() in (column.lower() for column in df.columns):
+        name += "_"
+    return name
+
+
 def word_counts(texts: DataFrame, split: Callable[[pa.Array], Coded]) -> DataFrame:
     """Occurrences ``n`` of each distinct ``word`` in the column ``text``."""
 

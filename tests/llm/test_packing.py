@@ -54,6 +54,9 @@ def test_packs_every_id_once(spark, odd_docs, tokenizer_dir, capacity):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     tokenizer = Tokenizer.from_file(path)
     expected = Counter()
+    # Made up for the test: words that end with a mark once they are in lower case.
+    turkish = odd_docs.limit(1).selectExpr("explode(array('GELDİ.', 'İ, İ! iİ; x', 'GELDI. geldi̇.', 'İ.x é.')) text", "doc_id")
+    odd_docs = odd_docs.unionByName(turkish, allowMissingColumns=True)
     for row in odd_docs.collect():
         ids = [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 2]
         for start in range(0, len(ids), capacity):

@@ -35,10 +35,17 @@ def test_equals_sorting_all_scores(spark, monkeypatch, size, k):
 
 
 def test_large_components_and_other_lengths(spark):
-    rows = [(0, [30000.7, -5.0], "", 0), (1, [29999.0, 1.0], "", 0), (2, [30001.0, 1.0, 9.0], "", 0), (3, [1.0], "", 0), (4, [], "", 0)]
+    rows = [(0, [30000.7, -5.0], "", 0), (5, [200000.0, 1.5], "", 0), (6, [-1e7, 2e6], "", 0), (1, [29999.0, 1.0], "", 0), (2, [30001.0, 1.0, 9.0], "", 0), (3, [1.0], "", 0), (4, [], "", 0)]
     found = search.top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0, 5)
     assert sorted(map(tuple, found.collect())) == sorted(by_hand(rows, 5, 5))
 
 
+def test_scores_beyond_the_largest_count_as_the_largest(spark):
+    rows = [(0, [1e12, 1.0], "", 0), (1, [1e12, 0.0], "", 0), (2, [-1e300, 0.0], "", 0), (3, [2.0, 3.0], "", 0), (5, [1.0, 1.0], "", 0)]
+    found = sorted(map(tuple, search.top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0, 5).collect()))
+    assert found[:4] == [(0, 1, 1, search.LARGEST), (0, 2, 3, 256 * 10**12 * 512 + 256 * 768), (0, 3, 5, 256 * 10**12 * 256 + 256 * 256), (0, 4, 2, -search.LARGEST)]
+    assert found[4:] == [(5, 1, 0, 256 * 10**12 * 256 + 256 * 256), (5, 2, 1, 256 * 10**12 * 256), (5, 3, 3, 256 * 512 + 256 * 768), (5, 4, 2, -search.LARGEST)]
+
+
 def test_empty_table(spark):
     assert search.top_k(spark.createDataFrame([], SCHEMA), F.lit(True), 5).count() == 0
