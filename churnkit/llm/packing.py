@@ -83,7 +83,7 @@ class ChunkIds(dict):
 
 @cache
 def chunk_ids(model: str) -> ChunkIds:
-    """The chunks that this Python worker has met, in whichever task."""
+    """The tokenizer of this Python worker, with the chunks that its task has met."""
     return ChunkIds(model)
 
 
@@ -95,9 +95,10 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
     model = Path(vocabulary).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = chunk_ids(model)
         for batch in slices(batches, 4_000):
             source, starts, lengths, sums, totals = [], [], [], [], []
-            sizes, ids = chunk_ids(model).ids(batch["text"])
+            sizes, ids = known.ids(batch["text"])
             ids = np.insert(ids, np.cumsum(sizes), end_id)
             first = 0
             for row, total in enumerate((sizes + 1).tolist()):
@@ -116,6 +117,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
                 "ids_crc32": pa.array(sums, pa.int64()),
                 "doc_tokens": pa.array(totals, pa.int64()),
             })
+        known.clear()  # the worker may next do other work, which needs the memory
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 

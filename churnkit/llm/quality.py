@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm.words import chunks_of, saved, sums
+from churnkit.llm.words import chunks_of, saved, slices, sums
 from churnkit.sources.tables import read_table
 
 #: Labelled documents that the text classifier learns from at most.
@@ -72,7 +72,7 @@ def fit_text_classifier(docs: DataFrame, labels: DataFrame, training_docs: int =
     chosen = saved(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs), "training-labels")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = features_of(batch["text"]).tolist()
             yield pa.record_batch({"quality": batch["quality"], "features": pa.array(rows, pa.list_(pa.float64()))})
 
@@ -91,8 +91,8 @@ def evidence(weights: np.ndarray | None) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = (texts.slice(at, 1_000) for at in range(0, len(texts), 1_000))
-        return pa.array(np.concatenate([np.zeros(0), *(np.clip(features_of(part) @ weights, -20, 20) for part in parts)]))
+        parts = slices(iter([pa.record_batch({"text": texts})]))
+        return pa.array(np.concatenate([np.zeros(0), *(np.clip(features_of(part["text"]) @ weights, -20, 20) for part in parts)]))
 
     return score("text")
 
