@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.operators.ordering import probability_bucket, rank_by_score_desc, running_totals_desc
+from churnkit.operators.ordering import order_bucket, probability_bucket, rank_by_score_desc, running_totals_desc
 
 REPORT_LABELS = ["0", "1", "accuracy", "macro avg", "weighted avg"]
 
@@ -117,7 +117,7 @@ def counts_at_cutoffs(counts: DataFrame, cutoffs: DataFrame, groups: Sequence[st
 
 def cumulative_counts(counts: DataFrame, groups: Sequence[str], score: str = "score") -> DataFrame:
     """Add ``cum_n`` and ``cum_pos`` (rows at or above each score) and group totals ``total_n``, ``total_pos``."""
-    cum = running_totals_desc(counts, groups, score, ["n", "pos"], probability_bucket(F.col(score)))
+    cum = running_totals_desc(counts, groups, score, ["n", "pos"], order_bucket(F.col(score)))
     totals = counts.groupBy(*groups).agg(F.sum("n").alias("total_n"), F.sum("pos").alias("total_pos"))
     return cum.join(totals, on=list(groups), how="inner")
 

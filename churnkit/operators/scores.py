@@ -68,39 +68,48 @@ def dedup_deliveries(deliveries: DataFrame) -> DataFrame:
     ).select("score_id", *content, "first_received_at", "last_received_at", "copies")
 
 
-def _micros(col: str) -> F.Column:
-    return F.unix_micros(F.col(col))
+#: Time chunks of the running maximum, from short to long, in microseconds: a second, a day.
+CHUNKS = [1_000_000, 86_400_000_000]
+
+
+def latest_before(moments: DataFrame) -> DataFrame:
+    """``scorer``, ``received`` and ``before``: the greatest ``scored`` among the scorer's earlier moments of receipt.
+
+    ``moments`` has one row per scorer and ``received``.  The running maximum is taken within each
+    second, over the seconds of each day, and over the days.  So no task sees more than the million
+    microseconds of a second, however many scores a day brings.
+    """
+    earlier = lambda chunk: Window.partitionBy("scorer", chunk).orderBy("received").rowsBetween(Window.unboundedPreceding, -1)
+    levels = moments.withColumns({f"chunk{k}": F.floor(F.col("received") / size) for k, size in enumerate(CHUNKS)})
+    marked = levels.withColumn("before", F.max("scored").over(earlier("chunk0")))
+    upper = levels
+    for k in range(len(CHUNKS)):
+        above = f"chunk{k + 1}" if k + 1 < len(CHUNKS) else F.lit(0)
+        upper = upper.groupBy("scorer", *[f"chunk{i}" for i in range(k, len(CHUNKS))]).agg(F.max("scored").alias("scored"))
+        window = Window.partitionBy("scorer", above).orderBy(f"chunk{k}").rowsBetween(Window.unboundedPreceding, -1)
+        prior = upper.select("scorer", f"chunk{k}", F.max("scored").over(window).alias(f"before{k}"))
+        marked = marked.join(prior, ["scorer", f"chunk{k}"])
+    return marked.select("scorer", "received", F.greatest("before", *[f"before{k}" for k in range(len(CHUNKS))]).alias("before"))
 
 
 def lateness_profile(deliveries: DataFrame) -> DataFrame:
     """Deliveries, late deliveries (over 24 h), largest delay and out-of-order rows per scorer and month.
 
     A row is out of order when its scored_at is earlier than the latest scored_at
-    among the scorer's rows received strictly earlier.  The running maximum is
-    computed per receiving day: daily maxima (a small table) give the maximum
-    over all earlier days, and a window within the (scorer, day) partition adds
-    the same day's earlier rows.  No task sees more than one scorer-day.
+    among the scorer's rows received strictly earlier.
     """
-    day_us = 86_400_000_000
     rows = deliveries.select(
-        "scorer",
-        _micros("scored_at").alias("_s"),
-        _micros("received_at").alias("_r"),
-        utc_month(F.col("received_at")).alias("month"),
-    ).withColumn("_day", F.floor(F.col("_r") / day_us))
-    daily = rows.groupBy("scorer", "_day").agg(F.max("_s").alias("_day_max"))
-    earlier_days = Window.partitionBy("scorer").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    prior = daily.select("scorer", "_day", F.max("_day_max").over(earlier_days).alias("_prior_max"))
-    same_day_earlier = Window.partitionBy("scorer", "_day").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
-    marked = rows.join(prior, on=["scorer", "_day"], how="inner").withColumn(
-        "_before_max", F.greatest(F.col("_prior_max"), F.max("_s").over(same_day_earlier))
+        "scorer", F.unix_micros("scored_at").alias("scored"), F.unix_micros("received_at").alias("received"), utc_month(F.col("received_at")).alias("month")
     )
-    delay_us = F.col("_r") - F.col("_s")
-    return marked.groupBy("scorer", "month").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.count_if(delay_us > 24 * 3_600_000_000).alias("late_deliveries"),
-        (F.max(delay_us) / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
-        F.count_if(F.col("_s") < F.col("_before_max")).alias("out_of_order"),
+    counted = rows.groupBy("scorer", "month", "received", "scored").agg(F.count(F.lit(1)).alias("n"))
+    before = latest_before(rows.groupBy("scorer", "received").agg(F.max("scored").alias("scored")))
+    delay = F.col("received") - F.col("scored")
+    total = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0)).cast("long")
+    return counted.join(before, ["scorer", "received"]).groupBy("scorer", "month").agg(
+        F.sum("n").cast("long").alias("deliveries"),
+        total(delay > 24 * 3_600_000_000).alias("late_deliveries"),
+        (F.max(delay) / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
+        total(F.col("scored") < F.col("before")).alias("out_of_order"),
     )
 
 

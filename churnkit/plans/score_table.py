@@ -1,7 +1,8 @@
 """The current-score table, upserted from batches of score deliveries.
 
-The table lives in a folder of numbered snapshots with a manifest that names the
-current snapshot and the days of receipt applied so far.  For each day the manifest
+The table lives in a folder of numbered snapshots with a manifest that names the snapshot of
+each bucket of customers, and the days of receipt applied so far.  A batch rewrites only the
+buckets of its customers.  For each day the manifest
 keeps a digest of the deliveries applied.  A run applies the days whose deliveries differ
 from that digest, oldest first, so a delivery that turns up later under an old or an
 equal ``received_at`` is applied too, and a day applied before a stop is not repeated.
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.operators.scores import SCORE_COLUMNS, invalid_deliveries, latest_scores
-from churnkit.sources.snapshots import read_manifest, snapshot_name, write_manifest
+from churnkit.sources.snapshots import read_buckets, read_manifest, touched_buckets, write_buckets, write_manifest
 
 SCORE_SCHEMA = "scorer string, CustomerId bigint, score_id bigint, score double, label int, scored_at timestamp, received_at timestamp"
 INVALID = "_invalid"
+KEY = ["CustomerId"]
 
 
 def received_day() -> F.Column:
@@ -30,12 +32,11 @@ def received_day() -> F.Column:
 
 
 def create_score_table(spark: SparkSession, table_dir: str) -> None:
-    spark.createDataFrame([], SCORE_SCHEMA).write.mode("overwrite").parquet(os.path.join(table_dir, snapshot_name(0)))
-    write_manifest(spark, table_dir, {"version": 0, "snapshot": snapshot_name(0), "days": {}})
+    write_manifest(spark, table_dir, {"version": 0, "buckets": {}, "days": {}})
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(table_dir, read_manifest(spark, table_dir)["snapshot"]))
+    return read_buckets(spark, table_dir, read_manifest(spark, table_dir)["buckets"], SCORE_SCHEMA)
 
 
 def day_digests(deliveries: DataFrame) -> dict[int, str]:
@@ -64,12 +65,12 @@ def upsert_deliveries(spark: SparkSession, table_dir: str, deliveries: DataFrame
 
 def _apply_batch(spark: SparkSession, table_dir: str, manifest: dict, batch: DataFrame, days: dict[str, str]) -> dict:
     version = manifest["version"] + 1
-    snapshot = snapshot_name(version)
-    current = spark.read.parquet(os.path.join(table_dir, manifest["snapshot"]))
+    touched = touched_buckets(batch, KEY)
+    current = read_buckets(spark, table_dir, {k: v for k, v in manifest["buckets"].items() if k in touched}, SCORE_SCHEMA)
     invalid_deliveries(batch).write.mode("overwrite").parquet(os.path.join(table_dir, INVALID, f"version={version}"))
     merged = latest_scores(current.select(*SCORE_COLUMNS).unionByName(batch.select(*SCORE_COLUMNS)))
-    merged.write.mode("overwrite").parquet(os.path.join(table_dir, snapshot))
-    manifest = {"version": version, "snapshot": snapshot, "days": manifest["days"] | days}
+    written = write_buckets(merged, KEY, table_dir, version)
+    manifest = {"version": version, "buckets": manifest["buckets"] | written, "days": manifest["days"] | days}
     write_manifest(spark, table_dir, manifest)
     return manifest
 

@@ -86,3 +86,40 @@ def test_deduplicated_deliveries_are_written(spark, sf001, deliveries):
     written = score_jobs.score_delivery_dedup(spark, sf001)
     assert all("score_delivery_dedup" in file for file in written.inputFiles())
     assert written.agg(F.sum("copies")).first()[0] == deliveries.count()
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, deliveries, tmp_path):
+    table = str(tmp_path / "buckets")
+    create_score_table(spark, table)
+    few = deliveries.where("CustomerId is not null").select("CustomerId").distinct().limit(3)
+    late = F.col("received_at") + F.expr("interval 900 days")
+    again = deliveries.join(few, "CustomerId").withColumns({"received_at": late, "scored_at": late}).persist()
+    upsert_deliveries(spark, table, deliveries)
+    before = read_manifest(spark, table)["buckets"]
+    result = upsert_deliveries(spark, table, deliveries.unionByName(again))
+    after = read_manifest(spark, table)["buckets"]
+    assert before.keys() == after.keys() and 1 <= sum(before[k] != after[k] for k in before) <= 3
+    want = scores.latest_scores(deliveries.unionByName(again)).select(result.columns)
+    assert result.exceptAll(want).isEmpty() and want.exceptAll(result).isEmpty()
+
+
+def test_a_long_day_is_split(spark):
+    """Made-up deliveries of one day, some within the same microsecond."""
+    import random
+
+    draw = random.Random(8)
+    rows = [("s", 86_400_000_000 + draw.randrange(5_000_000), draw.randrange(10_000_000)) for _ in range(500)]
+    moments = spark.createDataFrame(rows, "scorer string, received long, scored long").groupBy("scorer", "received").agg(F.max("scored").alias("scored"))
+    for row in scores.latest_before(moments).collect():
+        assert row.before == max((scored for _, received, scored in rows if received < row.received), default=None)
+
+
+def test_scores_of_a_rare_event_spread_over_many_buckets(spark):
+    from churnkit.operators.ordering import order_bucket
+
+    rows = spark.range(10_000).select((F.col("id") / 10_000_001).alias("score"), order_bucket(F.col("id") / 10_000_001).alias("bucket"))
+    counts = rows.groupBy("bucket").count()
+    assert counts.count() > 1000 and counts.agg(F.max("count")).first()[0] < 100
+    wide = spark.range(1001).select((F.col("id") / 1000).alias("score")).withColumn("bucket", order_bucket(F.col("score")))
+    found = [row.bucket for row in wide.orderBy("score").collect()]
+    assert found == sorted(found)
