@@ -32,6 +32,8 @@ from churnkit.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 #: Chunks that a task remembers the ids of before it starts anew.
 REMEMBERED = 500_000
+#: Chunks that are encoded at once, as the tokenizer takes some hundred bytes for each.
+LEARNT_AT_ONCE = 10_000
 #: Id that ends each document.
 END_ID = 2
 
@@ -61,7 +63,9 @@ class ChunkIds(dict):
         marked = pc.replace_substring_regex(texts.fill_null(""), r"([^\PLİ])([.,;:!?]+)(\s|$)", r"\1 \2\3")
         sizes, codes, chunks = chunks_of(marked)
         chunks = chunks.to_pylist()
-        self._learn([chunk for chunk in chunks if chunk not in self])
+        new = [chunk for chunk in chunks if chunk not in self]
+        for k in range(0, len(new), LEARNT_AT_ONCE):
+            self._learn(new[k : k + LEARNT_AT_ONCE])
         known = list(map(self.__getitem__, chunks))
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
         starts = np.cumsum(lengths) - lengths
@@ -96,7 +100,7 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = chunk_ids(model)
-        for batch in slices(batches, 4_000):
+        for batch in slices(batches, 2_000):
             source, starts, lengths, sums, totals = [], [], [], [], []
             sizes, ids = known.ids(batch["text"])
             ids = np.insert(ids, np.cumsum(sizes), end_id)
