@@ -44,8 +44,6 @@ CLASSES = 2**DEPTH
 SHARED = 64
 #: Width of the model, subwords in a window, and those at its start that are only context when texts are scored.
 WIDTH, WINDOW, CONTEXT = 16, 20, 4
-#: One training window in so many is used, whatever the size of the corpus.
-ONE_IN = 8
 #: Rounds of training, windows of a learner in each, windows in a step, least steps of a learner, and the learning rate.
 ROUNDS, LEARNER_WINDOWS, STEP_WINDOWS, LEAST_STEPS, RATE = 4, 16_384, 64, 100, 0.01
 #: One training text in so many is set aside to fit how much the share of a word counts.
@@ -339,10 +337,8 @@ def score_texts(docs: DataFrame, ranks_path: str, frequent: int = FREQUENT) -> D
             text, window = numbered(-(-sizes // WINDOW))
             # Copies of a text have other ids, so their windows are dealt to different learners.
             doc = mixed(batch["doc_id"].fill_null(0).to_numpy().astype(np.uint64) + sizes.astype(np.uint64))
-            key = mixed(doc[text] + window.astype(np.uint64)) >> np.uint64(8)
-            taken = key % np.uint64(ONE_IN) == 0
-            windows = training_windows(class_of[flat], sizes, text[taken], window[taken]).astype(np.uint16)
-            key = (key[taken] // np.uint64(ONE_IN)).astype(np.int64)
+            key = (mixed(doc[text] + window.astype(np.uint64)) >> np.uint64(8)).astype(np.int64)
+            windows = training_windows(class_of[flat], sizes, text, window).astype(np.uint16)
             yield pa.record_batch({"key": pa.array(key), "classes": pa.array([row.tobytes() for row in windows], pa.binary())})
 
     windows = saved(corpus.where(~set_aside).select("doc_id", "text").mapInArrow(cut, "key long, classes binary"), "training-windows")

@@ -5,7 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from churnkit.llm import attention
 from churnkit.llm.attention import (
     CLASSES, CONTEXT, WIDTH, WINDOW, attend, class_scores, log_probabilities, numbered, score_texts, slopes, training_windows, untrained,
 )
@@ -126,3 +128,13 @@ def test_empty_table_and_empty_corpus(spark, tokenizer_dir):
     (row,) = score([(1, "held out")])  # so there is nothing to learn from
     assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (True, 3, 0, 0, 0.0)
     assert row.score < 0
+
+
+def test_model_learns_from_every_window(spark, tokenizer_dir, monkeypatch):
+    """All texts but those held out or set aside give all their windows."""
+    seen = []
+    monkeypatch.setattr(attention, "trained", lambda windows, p: seen.append(windows.count()) or p)
+    docs = spark.createDataFrame([(k, "one two three") for k in range(400)], "doc_id long, text string")
+    score_texts(docs, f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    aside = F.pmod(F.xxhash64("doc_id", "text"), F.lit(attention.ASIDE)) == 0
+    assert seen == [docs.where((F.crc32(F.col("doc_id").cast("string")) % 7 != 2) & ~aside).count()]
