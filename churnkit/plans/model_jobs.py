@@ -79,19 +79,30 @@ def split_shapes(spark: SparkSession, root: str) -> DataFrame:
     return fx.split_shapes(split_rows(spark, root))
 
 
+def encoded_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Encoded model rows with their ``split``, written once for all the passes that a job makes over them."""
+    path = new_output_dir(spark, "encoded_rows")
+    fx.encode(model_rows(spark, root)).write.parquet(path)
+    return fx.assign_split(spark.read.parquet(path))
+
+
+def weighted(encoded: DataFrame) -> DataFrame:
+    """The training rows among encoded rows, with class weights."""
+    return fx.balanced_weights(encoded.where(F.col("split") == "train"))
+
+
 def weighted_training_rows(spark: SparkSession, root: str) -> DataFrame:
-    train = fx.encode(split_rows(spark, root), keep=["split"]).where(F.col("split") == "train")
-    return fx.balanced_weights(train)
+    return weighted(fx.encode(split_rows(spark, root), keep=["split"]))
 
 
 def balanced_weights(spark: SparkSession, root: str) -> DataFrame:
     return weighted_training_rows(spark, root).select(fx.KEY, customers.LABEL, "weight")
 
 
-def test_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Encoded and assembled test rows."""
-    test = fx.encode(split_rows(spark, root), keep=["split"]).where(F.col("split") == "test")
-    return models.assemble(test)
+def test_rows(spark: SparkSession, root: str, encoded: DataFrame | None = None) -> DataFrame:
+    """Assembled test rows, of the ``encoded`` rows where a job has them already."""
+    rows = fx.encode(split_rows(spark, root), keep=["split"]) if encoded is None else encoded
+    return models.assemble(rows.where(F.col("split") == "test"))
 
 
 def _fingerprint(rows: DataFrame, weight_col: str | None) -> str:
@@ -122,10 +133,10 @@ def _models_folder(spark: SparkSession) -> str:
     return f"{storage_root(spark)}/models"
 
 
-def trained_logistic(spark: SparkSession, root: str, weighted: bool = True) -> LogisticModel:
+def trained_logistic(spark: SparkSession, root: str, balanced: bool = True, encoded: DataFrame | None = None) -> LogisticModel:
     """The logistic regression on the training rows, read back where it was saved before."""
-    weight_col = "weight" if weighted else None
-    train = weighted_training_rows(spark, root).persist()
+    weight_col = "weight" if balanced else None
+    train = weighted(encoded_rows(spark, root) if encoded is None else encoded).persist()
     try:
         path = f"{_models_folder(spark)}/LogisticModel-{_fingerprint(train, weight_col)}-{weight_col}"
         saved = read_parquet_or_none(spark, path)
@@ -138,8 +149,8 @@ def trained_logistic(spark: SparkSession, root: str, weighted: bool = True) -> L
     return LogisticModel(tuple(fx.ENCODED_FEATURES), tuple(values[f] for f in fx.ENCODED_FEATURES), values["intercept"])
 
 
-def trained_forest(spark: SparkSession, root: str) -> RandomForestClassificationModel:
-    train = models.assemble(weighted_training_rows(spark, root)).persist()
+def trained_forest(spark: SparkSession, root: str, encoded: DataFrame | None = None) -> RandomForestClassificationModel:
+    train = models.assemble(weighted(encoded_rows(spark, root) if encoded is None else encoded)).persist()
     try:
         return saved_fit(models.forest(), train, _models_folder(spark), RandomForestClassificationModel, models.forest_layout)
     finally:
@@ -151,7 +162,8 @@ def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def logistic_score(spark: SparkSession, root: str) -> DataFrame:
-    return models.score(trained_logistic(spark, root), test_rows(spark, root))
+    encoded = encoded_rows(spark, root)
+    return models.score(trained_logistic(spark, root, encoded=encoded), test_rows(spark, root, encoded))
 
 
 def coefficient_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -160,10 +172,11 @@ def coefficient_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def weighting_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Test-set reports of the logistic model with and without class weights."""
-    test = test_rows(spark, root)
+    encoded = encoded_rows(spark, root)
+    test = test_rows(spark, root, encoded)
     reports = []
-    for variant, weighted in (("balanced", True), ("unweighted", False)):
-        scored = models.score(trained_logistic(spark, root, weighted), test)
+    for variant, balanced in (("balanced", True), ("unweighted", False)):
+        scored = models.score(trained_logistic(spark, root, balanced, encoded), test)
         counts = ev.confusion_counts(scored.withColumn("variant", F.lit(variant)), ["variant"], customers.LABEL, F.col("prediction"))
         reports.append(ev.report(counts, ["variant"]))
     return reports[0].unionByName(reports[1])
@@ -171,8 +184,9 @@ def weighting_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def forest_fit(spark: SparkSession, root: str) -> DataFrame:
     """Train (or reuse) the saved forest and report its shape and training recall."""
-    forest = trained_forest(spark, root)
-    train = models.assemble(weighted_training_rows(spark, root))
+    encoded = encoded_rows(spark, root)
+    forest = trained_forest(spark, root, encoded)
+    train = models.assemble(weighted(encoded))
     scored = models.score(forest, train)
     return scored.agg(
         F.lit(forest.getNumTrees).alias("n_trees"),
@@ -189,7 +203,8 @@ def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forest_score(spark: SparkSession, root: str) -> DataFrame:
-    return models.score(trained_forest(spark, root), test_rows(spark, root))
+    encoded = encoded_rows(spark, root)
+    return models.score(trained_forest(spark, root, encoded), test_rows(spark, root, encoded))
 
 
 #: Cutoffs reviewed for each model.
@@ -198,9 +213,10 @@ REVIEW_CUTOFFS = {"logistic": [0.3, 0.4, 0.5, 0.6], "forest": [0.3, 0.4, 0.5]}
 
 def model_threshold_review(spark: SparkSession, root: str) -> DataFrame:
     """Reports of both models at their review cutoffs, and at the default rule (cutoff null)."""
-    test = test_rows(spark, root)
-    scored = models.score(trained_logistic(spark, root), test).withColumn("model", F.lit("logistic")).unionByName(
-        models.score(trained_forest(spark, root), test).withColumn("model", F.lit("forest"))
+    encoded = encoded_rows(spark, root)
+    test = test_rows(spark, root, encoded)
+    scored = models.score(trained_logistic(spark, root, encoded=encoded), test).withColumn("model", F.lit("logistic")).unionByName(
+        models.score(trained_forest(spark, root, encoded), test).withColumn("model", F.lit("forest"))
     )
     cutoffs = spark.createDataFrame(
         [(m, float(t)) for m, ts in REVIEW_CUTOFFS.items() for t in ts] + [(m, None) for m in REVIEW_CUTOFFS],

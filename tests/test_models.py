@@ -121,3 +121,11 @@ def test_preview_starts_after_the_last_test_row(spark, sf0001):
     order = sorted(keys, key=lambda k: (hashlib.md5(f"42:{k}".encode()).hexdigest(), k))
     n_test = math.ceil(len(keys) / 5)
     assert [r.CustomerId for r in model_jobs.preview_training_rows(spark, sf0001).collect()] == order[n_test:n_test + 5]
+
+
+def test_scores_come_from_rows_written_once(spark, sf0001):
+    """A job prepares the customer table once, not again for each pass over its rows."""
+    from churnkit.plans import model_jobs
+
+    scored = model_jobs.logistic_score(spark, sf0001)
+    assert scored.inputFiles() and not any("bank_customers" in file for file in scored.inputFiles())
