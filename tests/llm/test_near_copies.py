@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import connected_components
-from churnkit.llm.near_copies import cells_of, near_copy_groups, shingles_of, signatures, without_near_copies
+from churnkit.llm.near_copies import by_sizes, cells_of, near_copy_groups, shingles_of, signatures, without_near_copies
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "eo", "i", "ou", "un")]
 
@@ -86,6 +86,22 @@ def test_groups_equal_comparing_all(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(row.doc_id for row in found if row.kept)
 
 
+def test_texts_around_a_common_passage_do_not_meet(spark):
+    """Each text has 15 to 19 cells of its own before 80 that all share, so no two are similar enough."""
+    rows = [(str(k), str(k), 7, 95 + k % 5, 80) for k in range(200)]
+    a, b = by_sizes(spark.createDataFrame(rows, "key string, component string, cell long, size int, rest int"), 0.8)
+    assert a.join(b, ["cell", "step_a", "step_b"]).count() == 0
+
+
+def test_sizes_meet_wherever_enough_is_left_to_share(spark):
+    rng = random.Random(8)
+    rows = [(str(k), str(k), 7, size, size - rng.randrange(size // 5 + 1)) for k in range(300) for size in [rng.randrange(1, 400)]]
+    a, b = by_sizes(spark.createDataFrame(rows, "key string, component string, cell long, size int, rest int"), 0.8)
+    found = {(row.key_a, row.key_b) for row in a.join(b, ["cell", "step_a", "step_b"]).select("key_a", "key_b").collect()}
+    similar = {(x[0], y[0]) for x in rows for y in rows if x[3] <= y[3] and 9 * min(x[4], y[4]) >= 4 * (x[3] + y[3])}
+    assert similar and similar <= found
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_copy_groups(docs).count() == 0
