@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,11 +41,12 @@ SPLIT_SEED = 42
 SPLIT_PREFIX = 4
 
 
+def has_features() -> F.Column:
+    return reduce(and_, (F.col(c).isNotNull() for c in RAW_FEATURES))
+
+
 def model_row_filter() -> F.Column:
-    cond = F.col(LABEL).isNotNull()
-    for c in RAW_FEATURES:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+    return F.col(LABEL).isNotNull() & has_features()
 
 
 def model_rows(kept: DataFrame) -> DataFrame:

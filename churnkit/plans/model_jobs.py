@@ -79,11 +79,25 @@ def split_shapes(spark: SparkSession, root: str) -> DataFrame:
     return fx.split_shapes(split_rows(spark, root))
 
 
-def encoded_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Encoded model rows with their ``split``, written once for all the passes that a job makes over them."""
+def encoded_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The encoded features of all loaded rows that have them, with a null label where the outcome is unknown."""
+    raw = customers.conform(read_table(spark, root, CUSTOMERS))
+    usable = fx.has_features() & ~customers.has_long_text()
+    rows = fx.encode(raw.withColumn("usable", usable), keep=["RowNumber", "usable"])
+    return customers.unshared_rows(rows).where("usable").select(fx.KEY, *fx.ENCODED_FEATURES, customers.LABEL)
+
+
+def encoded_rows(spark: SparkSession, root: str, encoded: DataFrame | None = None) -> DataFrame:
+    """Encoded model rows with their ``split``, written once for all the passes that a job makes over them.
+
+    They are taken from ``encoded`` customers where a job has written them already.
+    """
     path = new_output_dir(spark, "encoded_rows")
-    fx.encode(model_rows(spark, root)).write.parquet(path)
-    return fx.assign_split(spark.read.parquet(path))
+    if encoded is None:
+        encoded_customers(spark, root).where(F.col(customers.LABEL).isNotNull()).write.parquet(f"{path}/rows")
+        encoded = spark.read.parquet(f"{path}/rows")
+    fx.assign_split(encoded.where(F.col(customers.LABEL).isNotNull())).write.parquet(f"{path}/split")
+    return spark.read.parquet(f"{path}/split")
 
 
 def weighted(encoded: DataFrame) -> DataFrame:

@@ -129,3 +129,27 @@ def test_scores_come_from_rows_written_once(spark, sf0001):
 
     scored = model_jobs.logistic_score(spark, sf0001)
     assert scored.inputFiles() and not any("bank_customers" in file for file in scored.inputFiles())
+
+
+def test_encoded_customers_are_the_loaded_rows_from_one_shuffle(spark, tmp_path):
+    """Made-up customers: a copy, a key that two rows share, a null key, a long name, a missing feature and an unknown outcome."""
+    from churnkit.operators import features as fx
+    from churnkit.plans import model_jobs
+
+    rows = [(1, 10), (1, 10), (2, 20), (3, 20), (4, None), (5, 50), (6, 60), (7, 70), (8, 80)]
+    number, key = F.col("RowNumber"), F.col("CustomerId")
+    raw = spark.createDataFrame(rows, "RowNumber long, CustomerId long").select(
+        number, key, F.when(number == 5, F.repeat(F.lit("x"), F.lit(51))).otherwise("Xu").alias("Surname"), (600 + number).cast("int").alias("CreditScore"),
+        F.lit("Spain").alias("Geography"), F.lit("Male").alias("Gender"), F.when(number != 6, 40).alias("Age"), F.lit(3).alias("Tenure"),
+        F.lit("12.50").cast("decimal(20,2)").alias("Balance"), *[F.lit(1).alias(name) for name in ("NumOfProducts", "HasCrCard", "IsActiveMember")],
+        F.lit("9.99").cast("decimal(20,2)").alias("EstimatedSalary"), F.when(number != 7, 1).alias("Exited"),
+    )
+    raw.write.parquet(str(tmp_path / "bank_customers.parquet"))
+    found = model_jobs.encoded_customers(spark, str(tmp_path))
+    assert sorted((row.CustomerId, row.Exited) for row in found.collect()) == [(10, 1), (70, None), (80, 1)]
+    labelled = found.where("Exited IS NOT NULL")
+    assert sorted(labelled.collect()) == sorted(fx.encode(model_jobs.model_rows(spark, str(tmp_path))).collect())
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "SortAggregate" not in plan
+    split = model_jobs.encoded_rows(spark, str(tmp_path))
+    assert sorted(row.split for row in split.collect()) == ["test", "train"]
