@@ -153,3 +153,26 @@ def test_encoded_customers_are_the_loaded_rows_from_one_shuffle(spark, tmp_path)
     assert "Join" not in plan and "SortAggregate" not in plan
     split = model_jobs.encoded_rows(spark, str(tmp_path))
     assert sorted(row.split for row in split.collect()) == ["test", "train"]
+
+
+def test_a_model_just_fitted_is_not_loaded_again(spark, tmp_path):
+    from churnkit.plans import model_jobs
+
+    class Model:
+        def write(self):
+            return self
+
+        def overwrite(self):
+            return self
+
+        def save(self, path):
+            spark.range(1).write.parquet(path)
+
+    class Estimator(type(models.forest())):
+        def fit(self, train):
+            return fitted
+
+    fitted = Model()
+    columns = [F.lit(1).cast("long").alias(name) for name in ENCODED_FEATURES]
+    train = spark.range(3).select(F.col("id").alias("CustomerId"), F.lit(1).alias("Exited"), *columns)
+    assert model_jobs.saved_fit(Estimator(numTrees=3), train, str(tmp_path), None) is fitted
