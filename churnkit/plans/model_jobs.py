@@ -248,12 +248,11 @@ def churn_scoring_batch(spark: SparkSession, root: str) -> DataFrame:
 
     Writes the scores under the storage root for the outreach team and returns them.
     """
-    kept = kept_rows(spark, root)
-    cond = F.col(customers.LABEL).isNull()
-    for c in fx.RAW_FEATURES:
-        cond = cond & F.col(c).isNotNull()
-    pending = models.assemble(fx.encode(kept.where(cond)))
-    scored = models.score(trained_forest(spark, root), pending, keep=[fx.KEY]).select(
+    path = new_output_dir(spark, "encoded_customers")
+    encoded_customers(spark, root).write.parquet(path)
+    encoded = spark.read.parquet(path)
+    pending = models.assemble(encoded.where(F.col(customers.LABEL).isNull()))
+    scored = models.score(trained_forest(spark, root, encoded_rows(spark, root, encoded)), pending, keep=[fx.KEY]).select(
         fx.KEY, "probability", (F.col("probability") >= 0.3).cast("int").alias("flag")
     )
     path = new_output_dir(spark, "churn_scoring_batch")
